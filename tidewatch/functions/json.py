@@ -20,13 +20,33 @@ def _path(field: str) -> str:
     return f"$['{escaped}']"
 
 
+def parse_json(text: Column) -> Column:
+    """The text parsed once into a VARIANT; null when it is not well-formed JSON (duplicate keys
+    included). Field readers on a non-object give null."""
+    return F.try_parse_json(text)
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True when a parsed VARIANT is a JSON object (a cast to an empty struct succeeds only for
+    objects), false for arrays, scalars and null."""
+    return F.coalesce(F.try_variant_get(parsed, "$", "struct<>").isNotNull(), F.lit(False))
+
+
 def parse_json_object(text: Column) -> Column:
     """The text parsed as a VARIANT, or null unless it is one well-formed JSON object.
 
-    Malformed text, duplicate keys, arrays and bare scalars all give null.
+    Parses twice when used in one expression; for wide use, parse once with ``parse_json`` into
+    a column and test it with ``is_json_object``.
     """
     parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    return F.when(is_json_object(parsed), parsed)
+
+
+def materialize(df, **columns: Column):
+    """Adds expensive ``columns`` through a one-row generator, so the optimizer neither re-inlines
+    them into later expressions nor pushes later filters below them (which would evaluate them
+    again inside the filter)."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
 def field_type(obj: Column, field: str) -> Column:

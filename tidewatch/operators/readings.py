@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import json_number, json_string, parse_json_object
+from tidewatch.functions.json import (is_json_object, json_number, json_string, materialize,
+                                      parse_json)
 from tidewatch.functions.time import (clock_micros, epoch_seconds, is_clock_text,
                                       nearest_day_micros)
 
@@ -43,6 +44,18 @@ def dedupe_offsets(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(OFFSET_KEY)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its source has fewer splits than cores.
+
+    Decoding is CPU-bound; a large feed already arrives in many more splits than cores and is
+    left as it is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def message_fields(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded fields and a rejection ``reason`` (null for a reading).
 
@@ -51,18 +64,17 @@ def message_fields(feed: DataFrame) -> DataFrame:
     ``HH:MM:SS:ffffff`` text), ``event_micros``, ``t`` and ``reason``.
     """
     text = utf8_text(F.col("msg_value"))
-    step = feed.select(*OFFSET_KEY, "kafka_ts", F.col("msg_value").isNull().alias("_null"),
-                       text.alias("payload")).withColumn(
-        "_obj", parse_json_object(F.col("payload")))
+    step = spread(feed).select(*OFFSET_KEY, "kafka_ts",
+                               F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
+    step = materialize(step, _obj=parse_json(F.col("payload")))
     obj = F.col("_obj")
-    oid = json_string(obj, "oid")
-    clock_text = json_string(obj, "collect_time")
+    step = materialize(step, is_object=is_json_object(obj), _oid=json_string(obj, "oid"),
+                       value=json_number(obj, "value"),
+                       _clock=json_string(obj, "collect_time")).drop("_obj")
     step = step.select(
-        *OFFSET_KEY, "kafka_ts", "payload", "_null",
-        obj.isNotNull().alias("is_object"),
-        F.when(F.char_length(oid) > 0, oid).alias("oid"),
-        json_number(obj, "value").alias("value"),
-        F.when(is_clock_text(clock_text), clock_text).alias("clock"),
+        *OFFSET_KEY, "kafka_ts", "payload", "_null", "is_object", "value",
+        F.when(F.char_length("_oid") > 0, F.col("_oid")).alias("oid"),
+        F.when(is_clock_text(F.col("_clock")), F.col("_clock")).alias("clock"),
     )
     event = nearest_day_micros(clock_micros(F.col("clock")), F.col("kafka_ts"))
     reason = (F.when(F.col("_null"), F.lit("null value"))
