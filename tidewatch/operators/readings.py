@@ -50,6 +50,8 @@ def spread(df: DataFrame) -> DataFrame:
     Decoding is CPU-bound; a large feed already arrives in many more splits than cores and is
     left as it is, so this never adds a shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
