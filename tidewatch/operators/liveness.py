@@ -102,18 +102,28 @@ def liveness_status(activity: DataFrame, threshold: int, chunk: int = STATUS_CHU
                          "cur_t", "prev_t")
 
 
-def disconnect_alerts(readings: DataFrame, interval: int, threshold: int) -> DataFrame:
-    """Alerts ``(oid, slot, reason, t, payload)`` with reason ``appeared``, ``gap`` or ``silent``.
-
-    ``cur`` is the reading with the greatest ``t`` in the slot, ties to the earliest
-    ``kafka_ts``, then partition, offset and topic; its payload (or ``prev``'s, for a silence)
-    becomes the alert JSON with ``collect_time`` as UTC date-time text and the disconnect markers.
-    """
+def slot_winners(readings: DataFrame, interval: int) -> DataFrame:
+    """``(oid, slot, w)``: per device and slot the newest reading ``w = (t, payload)``, ties to
+    the earliest ``kafka_ts``, then partition, offset and topic. Exact copies do not matter."""
     slot = floor_div(F.col("t"), interval)
     order = F.struct((-F.col("t")).alias("neg_t"), "kafka_ts", "kafka_partition", "kafka_offset",
                      "topic")
-    per_slot = (readings.groupBy("oid", slot.alias("slot"))
-                .agg(F.min_by(F.struct("t", "payload"), order).alias("w")))
+    return (readings.groupBy("oid", slot.alias("slot"))
+            .agg(F.min_by(F.struct("t", "payload"), order).alias("w")))
+
+
+def disconnect_alerts(readings: DataFrame, interval: int, threshold: int,
+                      stage=None) -> DataFrame:
+    """Alerts ``(oid, slot, reason, t, payload)`` with reason ``appeared``, ``gap`` or ``silent``.
+
+    ``cur`` is the newest reading of the slot (see ``slot_winners``); its payload (or ``prev``'s,
+    for a silence) becomes the alert JSON with ``collect_time`` as UTC date-time text and the
+    disconnect markers. ``stage`` (a function of a DataFrame) may materialise the per-slot
+    winners, which both the pairing and the last-slot subquery read.
+    """
+    per_slot = slot_winners(readings, interval)
+    if stage is not None:
+        per_slot = stage(per_slot)
     empty = F.lit(None).cast(per_slot.schema["w"].dataType)
     paired = (per_slot.select("oid", F.inline(_roles(F.col("slot"), F.col("w"), empty)))
               .groupBy("oid", "slot").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev")))

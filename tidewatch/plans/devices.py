@@ -16,7 +16,7 @@ from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messages,
                                           decode_readings, dedupe_offsets, message_fields,
                                           readings)
-from tidewatch.session import run_folder
+from tidewatch.session import run_folder, stage_table
 from tidewatch.sources.parquet import write_parquet
 from tidewatch.sources.sinks import KeyedSnapshot, quarantine, write_batch
 from tidewatch.sources.tables import read_table, stream_table
@@ -135,7 +135,8 @@ def device_gap_alerts(spark: SparkSession, tables_dir: str, interval: int = 5,
 
 
 def device_silence_alerts(spark: SparkSession, tables_dir: str, interval: int = 5) -> DataFrame:
-    return L.silence_alerts(_activity(spark, tables_dir, interval))
+    activity = stage_table(_activity(spark, tables_dir, interval), "device_activity")
+    return L.silence_alerts(activity)
 
 
 def device_appearance_alerts(spark: SparkSession, tables_dir: str,
@@ -145,11 +146,13 @@ def device_appearance_alerts(spark: SparkSession, tables_dir: str,
 
 def device_liveness_status(spark: SparkSession, tables_dir: str, interval: int = 5,
                            threshold: int = 10) -> DataFrame:
-    return L.liveness_status(_activity(spark, tables_dir, interval), threshold)
+    activity = stage_table(_activity(spark, tables_dir, interval), "device_activity")
+    return L.liveness_status(activity, threshold)
 
 
 def _alerts(spark: SparkSession, tables_dir: str, interval: int, threshold: int) -> DataFrame:
-    return L.disconnect_alerts(readings(_feed(spark, tables_dir)), interval, threshold)
+    return L.disconnect_alerts(readings(_feed(spark, tables_dir)), interval, threshold,
+                               stage=lambda df: stage_table(df, "slot_winners"))
 
 
 def disconnect_alerts_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:

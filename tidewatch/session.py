@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,7 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+        return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
@@ -64,3 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, unique per call, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Used where one intermediate result feeds several consumers (for instance a table and a
+    scalar subquery over it): it is computed once, later stages read only the columns they
+    need, and a lost executor costs a re-read instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/stage"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
