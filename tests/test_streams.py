@@ -58,3 +58,34 @@ def test_stream_alerts_equal_table_alerts(spark):
             for r in table.collect() if r.slot <= closed}
     assert got == want
     assert any(a[2] == "silent" for a in got)
+
+
+def test_live_runner_queue_and_latest_snapshot(spark):
+    from tidewatch.sources.sinks import KeyedSnapshot
+    from tidewatch.streaming.feed import start_disconnect_alerts
+    # Invented readings: a device with a gap and a silence, and a steady second device.
+    rows = [_row(i, s, "1000001") for i, s in enumerate([1, 3, 8, 14])]
+    rows += [_row(100 + i, s, "1000002", partition=1) for i, s in enumerate(range(0, 120, 2))]
+    rows.sort(key=lambda r: r[3])
+    folder = _write_batches(spark, [rows[i:i + 20] for i in range(0, len(rows), 20)])
+    feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(folder))
+    out = tempfile.mkdtemp(prefix="live-")
+    q = start_disconnect_alerts(feed, f"{out}/queue", f"{out}/cp", 5, 3, delay="10 seconds",
+                                latest=f"{out}/latest")
+    q.awaitTermination()
+    queue = spark.read.parquet(f"{out}/queue")
+    got = sorted((r.oid, r.reason) for r in queue.collect())
+    assert ("1000001", "gap") in got and ("1000001", "silent") in got
+    assert queue.count() == queue.select("oid", "slot").distinct().count()
+    latest = {r.oid: (r.slot, r.reason) for r in
+              KeyedSnapshot(f"{out}/latest", ["oid"], "slot").read(spark).collect()}
+    assert latest["1000001"][1] == "silent"
+    # A restart on the same checkpoint finds nothing new and leaves both tables as they were.
+    before = sorted(map(tuple, queue.drop("batch_id").collect()))
+    feed2 = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+             .option("recursiveFileLookup", "true").parquet(folder))
+    start_disconnect_alerts(feed2, f"{out}/queue", f"{out}/cp", 5, 3, delay="10 seconds",
+                            latest=f"{out}/latest").awaitTermination()
+    after = sorted(map(tuple, spark.read.parquet(f"{out}/queue").drop("batch_id").collect()))
+    assert before == after
