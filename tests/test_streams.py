@@ -89,3 +89,15 @@ def test_live_runner_queue_and_latest_snapshot(spark):
                             latest=f"{out}/latest").awaitTermination()
     after = sorted(map(tuple, spark.read.parquet(f"{out}/queue").drop("batch_id").collect()))
     assert before == after
+
+
+def test_stream_table_reads_a_table_folder(spark, small_dir):
+    from tidewatch.sources.tables import stream_table
+    folder = tempfile.mkdtemp(prefix="tables-")
+    lines = spark.read.parquet(f"{small_dir}/text_lines.parquet")
+    lines.repartition(3).write.parquet(f"{folder}/text_lines.parquet")
+    stream = stream_table(spark, folder, "text_lines", lines.schema)
+    q = stream.writeStream.format("memory").queryName("lines_copy").trigger(
+        availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("lines_copy").count() == lines.count()
