@@ -152,3 +152,14 @@ def link_documents(documents: DataFrame, percent: int = 75, size: int = 5) -> Da
 def near_duplicate_components(spark, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every row of ``documents``."""
     return link_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one of each near-duplicate component, that with the least ``doc_id``.
+
+    Rows that repeat both id and text are one document. Rows without an id are dropped only as
+    copies of each other. All columns stay.
+    """
+    parts = link_documents(documents)
+    others = stage_table(parts.where("component_id <> doc_id").select("doc_id").distinct(), "jaccard")
+    return documents.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
