@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.hashing import RangeHasher, mix
 from tidewatch.session import stage_table
 
-GRAM = 50
+GRAM = 32
 #: Windows in a run, after the first cut and the last.
 CUTS = (16, 1)
 _BLOCK = 1 << 20
@@ -108,32 +108,37 @@ def _cut_runs(length: int, width: int):
     return run
 
 
-def _repeated(found: DataFrame, texts: DataFrame, length: int, cuts: tuple[int, ...]) -> DataFrame:
-    """``(parent, at, windows)``: the repeated windows of the runs in shared buckets."""
-    whole = found.where("NOT mixed").select("parent", "at", "windows")
-    if not cuts:
-        return whole
-    mixed = found.where("mixed")
-    named = (mixed.groupBy("stretch")
-             .agg(F.min(F.struct("row_id", "first", "windows", "under")).alias("r"),
-                  F.sum("copies").alias("copies")))
-    by_text = named.groupBy("r.row_id").agg(F.collect_list(
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs in buckets of two and more; ``mixed`` tells whether their bytes differ."""
+    buckets = runs.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket")
+    found = stage_table(runs.join(buckets, "bucket"), "repeats")
+    mixed = (found.groupBy("bucket").agg(F.min("stretch").alias("x"), F.max("stretch").alias("y"))
+             .where("x <> y").select("bucket", F.lit(True).alias("mixed")))
+    return stage_table(found.join(mixed, "bucket", "left").withColumn("mixed", F.col("mixed").isNotNull()), "repeats")
+
+
+def _to_cut(found: DataFrame) -> DataFrame:
+    """One of each different run in mixed buckets, by the text that has it."""
+    runs = found.where("mixed").groupBy("stretch").agg(
+        F.min(F.struct("row_id", "first", "windows", "under")).alias("r"), F.sum("copies").alias("copies"))
+    return runs.groupBy("r.row_id").agg(F.collect_list(
         F.struct("stretch", "copies", "r.first", "r.windows", "r.under")).alias("runs"))
-    finer = texts.join(by_text, "row_id").select("row_id", "text", "runs").mapInArrow(
-        _cut_runs(length, cuts[0]), "parent long, at long, copies long, " + _RUNS)
-    inner = _repeated(_shared(stage_table(finer, "repeats")), texts, length, cuts[1:])
-    inner = inner.select(F.col("parent").alias("stretch"), F.col("at").alias("later"),
-                         F.col("windows").alias("part"))
-    return whole.union(mixed.join(inner, "stretch")
-                       .select("parent", F.col("at") + F.col("later"), F.col("part")))
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs in buckets of two and more; ``mixed`` tells whether their bytes differ."""
-    buckets = runs.groupBy("bucket").agg(F.sum("copies").alias("n"), F.min("stretch").alias("x"),
-                                         F.max("stretch").alias("y"))
-    return stage_table(runs.join(buckets.where("n > 1").selectExpr("bucket", "x <> y AS mixed"),
-                                 "bucket"), "repeats")
+def _repeated(found: DataFrame, to_cut: DataFrame, texts: DataFrame, length: int, cuts: tuple[int, ...]) -> DataFrame:
+    """``(parent, at, windows)``: the repeated windows of the runs in shared buckets.
+
+    ``to_cut`` has the texts and runs of ``found`` that are refined further.
+    """
+    finer = _shared(stage_table(to_cut.select("row_id", "text", "runs").mapInArrow(
+        _cut_runs(length, cuts[0]), "parent long, at long, copies long, " + _RUNS), "repeats"))
+    inner = (_repeated(finer, texts.join(_to_cut(finer), "row_id"), texts, length, cuts[1:]) if cuts[1:]
+             else finer.select("parent", "at", "windows"))
+    inner = inner.select(F.col("parent").alias("stretch"), F.col("at").alias("later"),
+                         F.col("windows").alias("part"))
+    return (found.where("NOT mixed").select("parent", "at", "windows")
+            .union(found.where("mixed").join(inner, "stretch")
+                   .select("parent", F.col("at") + F.col("later"), F.col("part"))))
 
 
 def _cut_out(length: int):
@@ -162,7 +167,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     Texts are taken as UTF-8 (null: empty); a string lies within one document, overlapping ones
     count, and all are judged on the input. Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs of
     removed bytes), ``kept_sha256`` and ``kept``, the remaining bytes, which may begin or end within
-    a character. Repeated rows are copies of each other, so all their long strings go. Texts under
+    a character (null: nothing repeats, the text stays as it is). Repeated rows are copies of each other, so all their long strings go. Texts under
     ``length`` bytes stay as they are, an empty table gives an empty result, and other columns are
     ignored.
     """
@@ -173,22 +178,23 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                             F.coalesce("text", F.lit("")).alias("text"))
     runs = stage_table(rows.select("row_id", "text").mapInArrow(_file_windows(length), _RUNS), "repeats")
     found = _shared(runs.selectExpr("row_id AS parent", "first AS at", "1L AS copies", "*"))
-    marked = found.select("row_id").distinct().withColumn("marked", F.lit(True))
+    marked = (found.select("row_id").distinct().join(_to_cut(found), "row_id", "left")
+              .withColumn("marked", F.lit(True)))
     texts = stage_table(rows.join(marked, "row_id", "left").select(
-        "row_id", "doc_id", "marked", F.octet_length("text").cast("long").alias("n_bytes"), "text"),
-        "repeats")
+        "row_id", "doc_id", "marked", "runs", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.when(F.col("marked").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("sha256"),
+        F.when(F.col("marked"), F.col("text")).alias("text")), "repeats")
     # A row that is there twice is cut twice, which can't mislead: all its windows do repeat.
-    shared_texts = texts.where("marked").select("row_id", "text")
-    spans = (_repeated(found, shared_texts, length, CUTS).distinct().groupBy(F.col("parent").alias("row_id"))
+    spans = (_repeated(found, texts.where("runs IS NOT NULL"), texts.where("marked").select("row_id", "text"),
+                       length, CUTS).distinct().groupBy(F.col("parent").alias("row_id"))
              .agg(F.collect_list(F.struct("at", "windows")).alias("runs")))
-    changed = texts.where("marked").join(spans, "row_id", "left").select(
+    changed = texts.where("marked").drop("runs").join(spans, "row_id", "left").select(
         "doc_id", "text", F.coalesce("runs", F.array().cast("array<struct<at:long,windows:int>>")).alias("runs"))
     kept = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    binary = F.col("text").cast("binary")
     return (texts.where("marked IS NULL")
             .select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"),
-                    F.lit(0).cast("long").alias("n_spans"), F.sha2(binary, 256).alias("kept_sha256"),
-                    binary.alias("kept"))
+                    F.lit(0).cast("long").alias("n_spans"), F.col("sha256").alias("kept_sha256"),
+                    F.lit(None).cast("binary").alias("kept"))
             .union(changed.mapInArrow(_cut_out(length), kept)))
 
 
