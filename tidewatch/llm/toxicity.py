@@ -93,8 +93,12 @@ def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 200, rate: flo
     return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weight) if abs(x) > 0.2}, float(weight[-1]))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, learn=F.lit(True)) -> ToxicityModel:
-    """A model of ``labels.toxic``, from a bounded sample of the documents where ``learn`` holds."""
+def learn_toxicity(documents: DataFrame, labels: DataFrame, learn=None) -> ToxicityModel:
+    """A model of ``labels.toxic``, from a bounded sample of the documents where ``learn`` holds.
+
+    Without ``learn``, all labelled documents can be in the sample.
+    """
+    learn = F.lit(True) if learn is None else learn
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = (documents.where(learn).where(F.length("text") <= FIT_CHARS).select("doc_id", "text")
             .join(sample_by_label(known.where(learn), "toxic", FIT_DOCUMENTS), "doc_id"))
