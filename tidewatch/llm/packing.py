@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,14 +29,15 @@ from tidewatch.llm.hashing import pieces
 from tidewatch.session import stage_table
 
 #: Words whose tokens a task keeps at hand.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens:
     """Token ids of texts, from those of their words.
 
-    Holds for tokenizers that cut at white space and drop it before they merge anything.
+    Holds for tokenizers that cut at white space and drop it before they merge anything. If one also
+    ignores case and parts a word from the stop after it, these forms of a word are encoded once.
     """
 
     def __init__(self, path: str):
@@ -43,18 +45,32 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.folds = self._encode(["Ab."])[0] == b"".join(self._encode(["ab", "."]))
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        stem = {w: (w.lower(), b"") for w in words} if self.folds else {w: (w, b"") for w in words}
+        for w in words if self.folds else ():
+            if w[-1:] in (b".", b",") and w[-2:-1].isalnum():  # bytes: ASCII letters and digits only
+                stem[w] = w[:-1].lower(), w[-1:]
+        new = list({part for parts in stem.values() for part in parts if part and part not in self.known})
+        self.known.update(zip(new, self._encode([w.decode() for w in new])))
+        self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, (a, b) in stem.items())
 
     def ids(self, text: str) -> np.ndarray:
         out = []
         for data in pieces(text.encode("utf-8", "replace")):
             words = data.split()
-            new = list({w for w in words if w not in self.known})
-            if new:
+            try:
+                out.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
                 if len(self.known) > KNOWN_WORDS:
-                    self.known, new = {}, list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
-            out.append(b"".join(map(self.known.__getitem__, words)))
+                    self.known = {}
+                self._learn({w for w in words if w not in self.known})
+                out.append(b"".join(map(self.known.__getitem__, words)))
         return np.frombuffer(b"".join(out), "<u4")
 
 
@@ -63,7 +79,9 @@ _loaded: dict[str, WordTokens] = {}
 
 def _cut_pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _loaded.setdefault(path, WordTokens(path)) if path not in _loaded else _loaded[path]
+        if path not in _loaded:  # kept for the worker's next tasks
+            _loaded[path] = WordTokens(path)
+        tokens = _loaded[path]
         for batch in batches:
             out = []
             for row, text in zip(*(c.to_pylist() for c in batch.columns)):
