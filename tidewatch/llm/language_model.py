@@ -31,6 +31,7 @@ HELD_OUT_BLOCKS = 32
 #: Hash ranges that counts are added up in: about one for each block, so that each stays as small.
 MOST_RANGES = 1 << 14
 BUCKETS = 24
+_NO_ID = -2**63
 _END = np.uint64(0x5851F42D4C957F2D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "block string, docs binary, learn binary, sizes binary, words binary, tokens binary"
@@ -42,7 +43,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block():
         words, tokens = np.unique(np.concatenate([h for _, _, h in rows]), return_inverse=True)
-        values = (np.array([d for d, _, _ in rows], np.int64), np.array([x for _, x, _ in rows], bool),
+        values = (np.array([_NO_ID if d is None else d for d, _, _ in rows], np.int64), np.array([x for _, x, _ in rows], bool),
                   np.array([len(h) for _, _, h in rows], np.int64), words, tokens.astype(np.uint32))
         return pa.record_batch([pa.array([uuid.uuid4().hex])] + [pa.array([v.tobytes()]) for v in values],
                                names=[c.split()[0] for c in _BLOCKS.split(", ")])
@@ -203,7 +204,8 @@ def score_texts(documents: DataFrame, learn) -> DataFrame:
     scored = together(F.lit(True)).applyInPandas(
         _score(seen, kinds, fit_weights(cells, kinds)),
         "row_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumnRenamed("row_id", "doc_id")
+    doc_id = F.when(F.col("row_id") != _NO_ID, F.col("row_id")).alias("doc_id")
+    return scored.select(doc_id, *scored.columns[1:])
 
 
 def held_out_scores(spark, tables_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def _runs(data: bytes, length: int) -> list[np.ndarray]:
         whole = hashes.ranges(first, first + count + length - 1)
         shape = ((string - first) * length * 4 + count).astype(np.uint64)
         out.append((first + at, count, string - first, grams[string], mix(whole * _FACTOR + mix(shape))))
-    return [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 5
+    if not out:  # of the same types: a mixture would turn hashes into floats
+        return [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
+    return [np.concatenate(x) for x in zip(*out)]
 
 
 def _file_windows(length: int):
