@@ -21,9 +21,17 @@ def _path(field: str) -> str:
 
 
 def parse_json(text: Column) -> Column:
-    """The text parsed once into a VARIANT; null when it is not well-formed JSON (duplicate keys
-    included). Field readers on a non-object give null."""
-    return F.try_parse_json(text)
+    """The text parsed into a VARIANT; null when it is not one well-formed JSON value (duplicate keys
+    included). Field readers on a non-object give null.
+
+    The parser stops after the first value, so the text is parsed as the only element of an array:
+    more text is an error or a second element. Text that closes the array itself is rare and is
+    parsed once more, as a field, which it can't close at the same place.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNull()
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & ~closes
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -38,7 +46,7 @@ def parse_json_object(text: Column) -> Column:
     Parses twice when used in one expression; for wide use, parse once with ``parse_json`` into
     a column and test it with ``is_json_object``.
     """
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     return F.when(is_json_object(parsed), parsed)
 
 

@@ -15,5 +15,5 @@ def pct_half_up(n: Column, denominator: Column, decimals: int = 2) -> Column:
     scale = 10 ** decimals
     num = n.cast("decimal(38,0)") * F.lit(100 * scale * 2) + denominator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)") * F.lit(2)
-    units = F.floor(num / den)
+    units = F.call_function("div", num, den)  # "/" would round the quotient first
     return F.when(denominator > 0, units.cast("double") / F.lit(float(scale)))

@@ -10,7 +10,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 
 # A device clock reading: hours 00-23, minutes and seconds 00-59, then a six-digit fraction.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]:[0-9]{6}$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]:[0-9]{6}\z"
 
 
 def floor_div(col: Column, n: int) -> Column:

@@ -35,9 +35,10 @@ SURNAMES_SHOWN = 20
 
 def parse_accounts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accounts, rejects)`` from ``(line_no, line)`` rows. Fields are cut at every ``----``
-    and kept untrimmed; lines with fewer than six pieces are rejected, extra pieces ignored."""
+    and kept untrimmed; lines with fewer than six pieces are rejected, extra pieces ignored.
+    Rejects have no text, as a short line can end in a password."""
     rows, rejects = split_fields(lines, "line", SEPARATOR, FIELDS, keep=["line_no"])
-    return rows.drop("password"), rejects
+    return rows.drop("password"), rejects.drop("line")
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.alerts import alert_payload
 from tidewatch.functions.replace import QUOTE_FIXES, replace_many
-from tidewatch.functions.time import floor_timestamp, utc_date_text, utc_datetime_text
+from tidewatch.functions.time import utc_date_text, utc_datetime_text
 from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messages,
                                           decode_readings, dedupe_offsets, message_fields,
@@ -21,7 +21,7 @@ from tidewatch.sources.parquet import write_parquet
 from tidewatch.sources.sinks import KeyedSnapshot, quarantine, write_batch
 from tidewatch.sources.tables import read_table, stream_table
 from tidewatch.streaming import feed as feed_streams
-from tidewatch.streaming.runner import read_latest, run_to_end, upsert_stream
+from tidewatch.streaming.runner import run_to_end
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,27 +64,19 @@ def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, "device_feed", FEED_SCHEMA)
 
 
-def _replay(spark: SparkSession, updates: DataFrame, job: str, key: list[str]) -> DataFrame:
+def _landed(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The feed read as a stream to its end, each message landed once."""
     folder = run_folder(spark, job)
-    run_to_end(upsert_stream(updates, f"{folder}/out", f"{folder}/checkpoint"))
-    return read_latest(spark, f"{folder}/out", key)
+    run_to_end(feed_streams.land_messages(_feed_stream(spark, tables_dir), f"{folder}/messages",
+                                          f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/messages")
 
 
 def kafka_message_counts(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
     """Identical (key, value) messages per 5-second window of broker time, from the feed read
     as a stream."""
-    counts = feed_streams.windowed_message_counts(_feed_stream(spark, tables_dir), seconds)
-    return _replay(spark, counts, "kafka_message_counts",
-                   ["window_start", "key_text", "value_text"])
-
-
-def kafka_message_counts_table(spark: SparkSession, tables_dir: str,
-                               seconds: int = 5) -> DataFrame:
-    """The same counts computed as one batch over the landed table."""
-    decoded = decode_messages(dedupe_offsets(_feed(spark, tables_dir)))
-    return (decoded.groupBy(floor_timestamp(F.col("kafka_ts"), seconds).alias("window_start"),
-                            "key_text", "value_text")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return feed_streams.windowed_message_counts(_landed(spark, tables_dir, "kafka_message_counts"),
+                                                seconds)
 
 
 def payload_quote_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,30 +87,21 @@ def payload_quote_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kafka_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offsets consumed per topic partition (first, exclusive end, distinct messages): the feed
-    is read as a stream, each micro-batch appends its audit rows, and the rows are combined."""
-    folder = run_folder(spark, "kafka_offset_audit")
-    run_to_end(feed_streams.start_offset_audit(_feed_stream(spark, tables_dir),
-                                               f"{folder}/audit", f"{folder}/checkpoint"))
-    return feed_streams.audited_ranges(spark, f"{folder}/audit")
+    """Offsets consumed per topic partition (first, exclusive end, distinct messages), from the
+    feed read as a stream."""
+    return feed_streams.offset_ranges(_landed(spark, tables_dir, "kafka_offset_audit"))
 
 
 def running_count_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages per device id since the stream started, from checkpointed running counts."""
-    counts = feed_streams.device_message_counts(_feed_stream(spark, tables_dir))
-    return _replay(spark, counts, "running_count_by_device", ["oid"])
+    """Messages per device id since the stream started."""
+    return feed_streams.device_message_counts(_landed(spark, tables_dir, "running_count_by_device"))
 
 
 def running_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running sum, count and mean of JSON-number values. The sum is exact (decimal), so it
-    does not depend on batching or partitioning."""
-    totals = feed_streams.value_totals(_feed_stream(spark, tables_dir))
-    latest = _replay(spark, totals, "running_value_stats", [])
-    return latest.select(
-        F.col("value_total").cast("double").alias("value_sum"),
-        F.coalesce("value_count", F.lit(0)).cast("long").alias("value_count"),
-        F.when(F.col("value_count") > 0,
-               F.col("value_total").cast("double") / F.col("value_count")).alias("value_mean"))
+    """Sum, count and mean of JSON-number values since the stream started."""
+    totals = feed_streams.value_totals(_landed(spark, tables_dir, "running_value_stats"))
+    return totals.select(F.col("value_total").alias("value_sum"), "value_count",
+                         F.try_divide("value_total", "value_count").alias("value_mean"))
 
 
 def _activity(spark: SparkSession, tables_dir: str, interval: int) -> DataFrame:

@@ -15,7 +15,6 @@ from tidewatch.session import run_folder
 from tidewatch.sources.history import HistoryStore, fold_log, parse_members, window_state
 from tidewatch.sources.jsontext import json_table
 from tidewatch.sources.parquet import write_parquet
-from tidewatch.sources.sinks import JsonLinesWriter, write_partitions
 from tidewatch.sources.tables import read_table
 from tidewatch.sources.history import MEMBER_SCHEMA
 
@@ -76,7 +75,7 @@ def history_value_oid_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window records with value above 200 and an integer device id below 3000000."""
     members = window_members(spark, tables_dir)
     oid = F.col("oid")
-    numeric = oid.rlike(r"^[+-]?[0-9]+$")
+    numeric = oid.rlike(r"^[+-]?[0-9]+\z")
     return members.where((F.col("value") > 200) & numeric
                          & (F.col("oid").try_cast("decimal(38,0)") < 3000000)
                          ).select("member", "name", "oid")
@@ -139,9 +138,8 @@ def history_value_between(spark: SparkSession, tables_dir: str, low: float = 1,
         SELECT write_seq, name, oid, value, collect_time FROM history_rows
         WHERE value BETWEEN {float(low)} AND {float(high)}""")
     folder = run_folder(spark, "history_value_between")
-    if folder.startswith("/") or folder.startswith("file:"):
-        write_partitions(result, JsonLinesWriter(folder.removeprefix("file:")))
-    return result
+    result.write.json(folder)
+    return spark.read.schema(result.schema).json(folder)
 
 
 def history_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,7 @@ def line_char_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, updates: DataFrame, job: str, key: list[str]) -> DataFrame:
+    """The final counts of a finite stream, without a watermark: files come in any order of time."""
     folder = run_folder(spark, job)
     run_to_end(upsert_stream(updates, f"{folder}/out", f"{folder}/checkpoint"))
     return read_latest(spark, f"{folder}/out", key)
@@ -65,13 +66,13 @@ def _replay(spark: SparkSession, updates: DataFrame, job: str, key: list[str]) -
 
 def tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second window of arrival time, from the lines read as a stream."""
-    counts = tumbling_word_counts(_line_stream(spark, tables_dir), 5, WATERMARK)
+    counts = tumbling_word_counts(_line_stream(spark, tables_dir), 5)
     return _replay(spark, counts, "tumbling_word_count", ["window_start", "word"])
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over the last 6 seconds every 3 seconds, from the lines read as a stream."""
-    counts = sliding_word_counts(_line_stream(spark, tables_dir), 6, 3, WATERMARK)
+    counts = sliding_word_counts(_line_stream(spark, tables_dir), 6, 3)
     return _replay(spark, counts, "sliding_word_count", ["window_start", "word"])
 
 

@@ -44,7 +44,7 @@ def split_fields(df: DataFrame, line_col: str, sep: str, names: list[str], keep:
     return rows, rejects
 
 
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def plain_decimal(text: Column) -> Column:

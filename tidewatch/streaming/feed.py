@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewatch.operators.liveness import latest_alert_per_device
 from tidewatch.operators.readings import OFFSET_KEY, decode_messages, message_fields
@@ -38,6 +39,28 @@ def distinct_messages(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     return feed.dropDuplicates(OFFSET_KEY)
 
 
+def land_messages(feed: DataFrame, path: str, checkpoint: str,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Keep each message of a stream once in the table at ``path``, however late its copies come.
+
+    A batch leaves out what earlier batches landed. Only landed files whose offsets overlap the
+    batch's are read for that, so there is no state that grows and no watermark that drops rows.
+    A batch that runs again replaces its own rows.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(OFFSET_KEY)
+        if batch_id:
+            low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+            columns = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+            landed = (batch.sparkSession.read.schema(columns).parquet(path)
+                      .where(F.col("kafka_offset").between(low, high) & (F.col("batch_id") < batch_id)))
+            new = new.join(landed.select(*OFFSET_KEY), OFFSET_KEY, "left_anti")
+        write_batch(new.select(*batch.columns), path, batch_id)
+
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def device_message_counts(feed: DataFrame) -> DataFrame:
     """Messages per device id (JSON objects with a non-empty string ``oid``)."""
     fields = message_fields(distinct_messages(feed)).where(F.col("oid").isNotNull())
@@ -45,9 +68,9 @@ def device_message_counts(feed: DataFrame) -> DataFrame:
 
 
 def value_totals(feed: DataFrame) -> DataFrame:
-    """Exact sum and count of JSON-number values; the mean is derived when reading."""
+    """Sum and count of JSON-number values; the mean is derived when reading."""
     fields = message_fields(distinct_messages(feed)).where(F.col("value").isNotNull())
-    return fields.agg(F.sum(F.col("value").cast("decimal(38,10)")).alias("value_total"),
+    return fields.agg(F.sum("value").alias("value_total"),
                       F.count(F.lit(1)).alias("value_count"))
 
 
