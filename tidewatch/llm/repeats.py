@@ -62,19 +62,24 @@ def _runs(data: bytes, length: int) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*out)]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that little is unpacked at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _file_windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, len(batch), 256):
-                rows = batch.slice(part, 256)
-                found = [_runs((t.as_py() or "").encode(), length) for t in rows.column(1)]
-                first, count, under, bucket, stretch = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch(
-                    [pa.array(np.repeat(rows.column(0).to_numpy(), [len(f[0]) for f in found])),
-                     pa.array(first.astype(np.int64)), pa.array(count.astype(np.int32)),
-                     pa.array(under.astype(np.int32)), pa.array(bucket.view(np.int64)),
-                     pa.array(stretch.view(np.int64))],
-                    names=["row_id", "first", "windows", "under", "bucket", "stretch"])
+        for rows in _few_rows(batches):
+            found = [_runs((t.as_py() or "").encode(), length) for t in rows.column(1)]
+            first, count, under, bucket, stretch = (np.concatenate(x) for x in zip(*found))
+            yield pa.record_batch(
+                [pa.array(np.repeat(rows.column(0).to_numpy(), [len(f[0]) for f in found])),
+                 pa.array(first.astype(np.int64)), pa.array(count.astype(np.int32)),
+                 pa.array(under.astype(np.int32)), pa.array(bucket.view(np.int64)),
+                 pa.array(stretch.view(np.int64))],
+                names=["row_id", "first", "windows", "under", "bucket", "stretch"])
     return run
 
 
@@ -85,7 +90,7 @@ def _cut_runs(length: int, width: int):
     also where it begins or ends between the cuts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             for row_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 raw, out = np.frombuffer(text.encode(), np.uint8), []
                 for r in runs:
@@ -145,7 +150,7 @@ def _repeated(found: DataFrame, to_cut: DataFrame, texts: DataFrame, length: int
 
 def _cut_out(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             out = []
             for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 data, kept, end, spans = text.encode(), [], 0, 0
