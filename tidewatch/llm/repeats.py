@@ -193,7 +193,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
         F.when(F.col("marked"), F.col("text")).alias("text")), "repeats")
     # A row that is there twice is cut twice, which can't mislead: all its windows do repeat.
     spans = (_repeated(found, texts.where("runs IS NOT NULL"), texts.where("marked").select("row_id", "text"),
-                       length, CUTS).distinct().groupBy(F.col("parent").alias("row_id"))
+                       length, CUTS).groupBy(F.col("parent").alias("row_id"))
              .agg(F.collect_list(F.struct("at", "windows")).alias("runs")))
     changed = texts.where("marked").drop("runs").join(spans, "row_id", "left").select(
         "doc_id", "text", F.coalesce("runs", F.array().cast("array<struct<at:long,windows:int>>")).alias("runs"))
