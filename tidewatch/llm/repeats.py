@@ -116,12 +116,10 @@ def _cut_runs(length: int, width: int):
 
 
 def _shared(runs: DataFrame) -> DataFrame:
-    """The runs in buckets of two and more; ``mixed`` tells whether their bytes differ."""
-    buckets = runs.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket")
-    found = stage_table(runs.join(buckets, "bucket"), "repeats")
-    mixed = (found.groupBy("bucket").agg(F.min("stretch").alias("x"), F.max("stretch").alias("y"))
-             .where("x <> y").select("bucket", F.lit(True).alias("mixed")))
-    return stage_table(found.join(mixed, "bucket", "left").withColumn("mixed", F.col("mixed").isNotNull()), "repeats")
+    """The runs in buckets of two and more; ``mixed`` tells whether the bucket's bytes differ."""
+    buckets = runs.groupBy("bucket").agg(
+        F.sum("copies").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").drop("n")
+    return stage_table(runs.join(buckets, "bucket"), "repeats")
 
 
 def _to_cut(found: DataFrame) -> DataFrame:
@@ -137,10 +135,15 @@ def _repeated(found: DataFrame, to_cut: DataFrame, texts: DataFrame, length: int
 
     ``to_cut`` has the texts and runs of ``found`` that are refined further.
     """
-    finer = _shared(stage_table(to_cut.select("row_id", "text", "runs").mapInArrow(
-        _cut_runs(length, cuts[0]), "parent long, at long, copies long, " + _RUNS), "repeats"))
-    inner = (_repeated(finer, texts.join(_to_cut(finer), "row_id"), texts, length, cuts[1:]) if cuts[1:]
-             else finer.select("parent", "at", "windows"))
+    parts = to_cut.select("row_id", "text", "runs").mapInArrow(
+        _cut_runs(length, cuts[0]), "parent long, at long, copies long, " + _RUNS)
+    if cuts[1:]:
+        finer = _shared(stage_table(parts, "repeats"))
+        inner = _repeated(finer, texts.join(_to_cut(finer), "row_id"), texts, length, cuts[1:])
+    else:  # single windows: those of a bucket are equal
+        single = stage_table(parts.select("parent", "at", "windows", "copies", "bucket"), "repeats")
+        twice = single.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket")
+        inner = single.join(twice, "bucket").select("parent", "at", "windows")
     inner = inner.select(F.col("parent").alias("stretch"), F.col("at").alias("later"),
                          F.col("windows").alias("part"))
     return (found.where("NOT mixed").select("parent", "at", "windows")
