@@ -26,6 +26,9 @@ CASES = [
     (D.device_silence_alerts, D.DEVICE_SILENCE_ALERTS_SQL, None),
     (D.device_appearance_alerts, D.DEVICE_APPEARANCE_ALERTS_SQL, None),
     (D.device_liveness_status, D.DEVICE_LIVENESS_STATUS_SQL, None),
+    (D.device_liveness_stream, D.DEVICE_LIVENESS_STREAM_SQL, None),
+    (D.device_outage_report, D.DEVICE_OUTAGE_REPORT_SQL, None),
+    (D.feed_landing_ledger, D.FEED_LANDING_LEDGER_SQL, None),
     (D.disconnect_alerts_kafka, D.DISCONNECT_ALERTS_KAFKA_SQL, 4),
     (D.disconnect_alerts_fast, D.DISCONNECT_ALERTS_FAST_SQL, 4),
     (D.disconnect_alerts_redis, D.DISCONNECT_ALERTS_REDIS_SQL, 4),

@@ -1,15 +1,15 @@
-"""Streaming forms equal the table forms: the disconnect detector and the offset audit."""
+"""Streaming forms equal the table forms: the disconnect detector and table replays."""
 
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
 from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import FEED_SCHEMA, readings
-from tidewatch.streaming.liveness import disconnect_alert_stream
+from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
+from tidewatch.streaming.runner import run_to_end
 
 BASE = datetime(2024, 3, 10, 0, 0, 0, tzinfo=timezone.utc)
 
@@ -23,72 +23,27 @@ def _row(off, second, oid, landed_delay=0.2, partition=0):
             bytearray(json.dumps(body).encode()))
 
 
-def _write_batches(spark, batches):
-    folder = tempfile.mkdtemp(prefix="feed-")
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i:03d}"))
-    return folder
-
-
-def test_stream_alerts_equal_table_alerts(spark):
-    # Two invented devices; the second keeps reporting, so the watermark passes the first
-    # device's silence and every slot of the comparison closes.
-    first = [1, 3, 8, 14, 26, 27, 60]
-    second = list(range(0, 200, 2))
-    rows = [_row(i, s, "1000001") for i, s in enumerate(first)]
-    rows += [_row(100 + i, s, "1000002", partition=1) for i, s in enumerate(second)]
-    rows.sort(key=lambda r: r[3])
-    batches = [rows[i:i + 15] for i in range(0, len(rows), 15)]
-    folder = _write_batches(spark, batches)
-    files = sorted(os.path.join(folder, d) for d in os.listdir(folder))
-    feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
-            .option("recursiveFileLookup", "true").parquet(folder))
-    alerts = disconnect_alert_stream(feed, 5, 3, delay="10 seconds")
-    out = tempfile.mkdtemp(prefix="alerts-")
-    q = (alerts.writeStream.format("parquet").option("path", f"{out}/data")
-         .option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert len(files) == len(batches)
-    got = {(r.oid, r.slot, r.reason, r.t, json.loads(r.payload)["attr_name"])
-           for r in spark.read.parquet(f"{out}/data").collect()}
-    table = L.disconnect_alerts(readings(spark.createDataFrame(rows, FEED_SCHEMA)), 5, 3)
-    closed = (int(BASE.timestamp()) + max(second) - 10) // 5 - 1
-    want = {(r.oid, r.slot, r.reason, r.t, json.loads(r.payload)["attr_name"])
-            for r in table.collect() if r.slot <= closed}
-    assert got == want
-    assert any(a[2] == "silent" for a in got)
-
-
-def test_live_runner_queue_and_latest_snapshot(spark):
-    from tidewatch.sources.sinks import KeyedSnapshot
-    from tidewatch.streaming.feed import start_disconnect_alerts
-    # Invented readings: a device with a gap and a silence, and a steady second device.
-    rows = [_row(i, s, "1000001") for i, s in enumerate([1, 3, 8, 14])]
-    rows += [_row(100 + i, s, "1000002", partition=1) for i, s in enumerate(range(0, 120, 2))]
-    rows.sort(key=lambda r: r[3])
-    folder = _write_batches(spark, [rows[i:i + 20] for i in range(0, len(rows), 20)])
-    feed = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
-            .option("recursiveFileLookup", "true").parquet(folder))
-    out = tempfile.mkdtemp(prefix="live-")
-    q = start_disconnect_alerts(feed, f"{out}/queue", f"{out}/cp", 5, 3, delay="10 seconds",
-                                latest=f"{out}/latest")
-    q.awaitTermination()
-    queue = spark.read.parquet(f"{out}/queue")
-    got = sorted((r.oid, r.reason) for r in queue.collect())
-    assert ("1000001", "gap") in got and ("1000001", "silent") in got
-    assert queue.count() == queue.select("oid", "slot").distinct().count()
-    latest = {r.oid: (r.slot, r.reason) for r in
-              KeyedSnapshot(f"{out}/latest", ["oid"], "slot").read(spark).collect()}
-    assert latest["1000001"][1] == "silent"
-    # A restart on the same checkpoint finds nothing new and leaves both tables as they were.
-    before = sorted(map(tuple, queue.drop("batch_id").collect()))
-    feed2 = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
-             .option("recursiveFileLookup", "true").parquet(folder))
-    start_disconnect_alerts(feed2, f"{out}/queue", f"{out}/cp", 5, 3, delay="10 seconds",
-                            latest=f"{out}/latest").awaitTermination()
-    after = sorted(map(tuple, spark.read.parquet(f"{out}/queue").drop("batch_id").collect()))
-    assert before == after
+def _alerts(df):
+    return sorted((r.oid, r.slot, r.reason, r.t, json.loads(r.payload)["attr_name"]) for r in df.collect())
+
+
+def test_alerts_are_the_same_in_any_order_and_over_a_restart(spark):
+    # Two invented devices, one with gaps; files come in mixed order of time, one for each batch.
+    rows = [_row(i, s, "1000001") for i, s in enumerate([1, 3, 8, 14, 26, 27, 60])]
+    rows += [_row(100 + i, s, "1000002", partition=1) for i, s in enumerate(range(0, 90, 2))]
+    rows.append(("plant", 1, 999, BASE, None, bytearray(b"not json")))
+    source, folder = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="slots-")
+    shuffled = sorted(rows, key=lambda r: (r[2] * 7 % 4, r[2]))
+    for wave in (shuffled[:20], shuffled[20:40] + shuffled[:5], shuffled[40:]):  # copies come again
+        spark.createDataFrame(wave, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        run_to_end(keep_slots(stream, folder, 5))
+    want = _alerts(L.disconnect_alerts(readings(spark.createDataFrame(rows, FEED_SCHEMA)), 5, 3))
+    alerts = L.disconnect_alerts(kept_slots(spark, folder), 5, 3)
+    assert _alerts(alerts) == want and {a[2] for a in want} == {"appeared", "gap", "silent"}
+    assert spark.read.parquet(f"{folder}/rejects").count() == 1
+    for _ in range(2):  # publishing again adds nothing
+        assert _alerts(publish_alerts(alerts, f"{folder}/alerts")) == want
 
 
 def test_stream_table_reads_a_table_folder(spark, small_dir):

@@ -10,7 +10,7 @@ the same code serves a small local test and a cluster-sized table. Modules:
 - ``tidewatch.operators`` composite transforms: distributions and shares, device liveness,
   readings decoding, top-k.
 - ``tidewatch.streaming`` Structured Streaming jobs: windowed and running counts, offset audit and
-  the stateful disconnect detector.
+  the disconnect detector.
 - ``tidewatch.plans``     the named jobs, each ``(spark, tables_dir) -> DataFrame``.
 """
 

@@ -25,7 +25,7 @@ still spread over many tasks, and partial aggregation collapses its rows before
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.alerts import alert_payload
@@ -77,6 +77,29 @@ def appearance_alerts(activity: DataFrame) -> DataFrame:
     return activity.where(appeared).select("oid", "slot", "cur_t")
 
 
+def alert_reasons(activity: DataFrame, threshold: int) -> DataFrame:
+    """All three kinds of alerts as ``(oid, slot, reason, t)``."""
+    cur, prev = F.col("cur_t"), F.col("prev_t")
+    reason = (F.when(prev.isNull(), "appeared").when(cur - prev > threshold, "gap")
+              .when(cur.isNull() & (F.col("slot") <= last_slot(activity)), "silent"))
+    return (activity.select("oid", "slot", reason.alias("reason"), F.coalesce(cur, prev).alias("t"))
+            .where("reason IS NOT NULL"))
+
+
+def outages(readings: DataFrame, activity: DataFrame, interval: int) -> DataFrame:
+    """Runs of slots without a reading of a known device: ``(oid, down_t, up_t, seconds)``.
+
+    Only the edges of runs are put in order, a silence and the appearance after it, so a device that
+    reports all the time adds nothing to its group however many readings it has.
+    """
+    firsts = (readings.groupBy("oid", floor_div(F.col("t"), interval).alias("slot"))
+              .agg(F.min("t").alias("first_t")))
+    edges = alert_reasons(activity, 0).where("reason <> 'gap'").join(firsts, ["oid", "slot"], "left")
+    later = Window.partitionBy("oid").orderBy("slot")
+    paired = edges.withColumn("up_t", F.lead("first_t").over(later)).where("reason = 'silent'")
+    return paired.select("oid", F.col("t").alias("down_t"), "up_t", (F.col("up_t") - F.col("t")).alias("seconds"))
+
+
 def liveness_status(activity: DataFrame, threshold: int, chunk: int = STATUS_CHUNK) -> DataFrame:
     """Status of every device in every slot from its first reading to the last slot of any
     reading, gaps included.
@@ -102,14 +125,23 @@ def liveness_status(activity: DataFrame, threshold: int, chunk: int = STATUS_CHU
                          "cur_t", "prev_t")
 
 
+def _newest_first() -> Column:
+    return F.struct((-F.col("t")).alias("neg_t"), "kafka_ts", "kafka_partition", "kafka_offset", "topic")
+
+
+def newest_readings(readings: DataFrame, interval: int) -> DataFrame:
+    """The whole readings that ``slot_winners`` picks; they stand for all others of their slots."""
+    best = F.min_by(F.struct(*readings.columns), _newest_first())
+    return (readings.groupBy("oid", floor_div(F.col("t"), interval).alias("slot"))
+            .agg(best.alias("best")).select("best.*"))
+
+
 def slot_winners(readings: DataFrame, interval: int) -> DataFrame:
     """``(oid, slot, w)``: per device and slot the newest reading ``w = (t, payload)``, ties to
     the earliest ``kafka_ts``, then partition, offset and topic. Exact copies do not matter."""
     slot = floor_div(F.col("t"), interval)
-    order = F.struct((-F.col("t")).alias("neg_t"), "kafka_ts", "kafka_partition", "kafka_offset",
-                     "topic")
     return (readings.groupBy("oid", slot.alias("slot"))
-            .agg(F.min_by(F.struct("t", "payload"), order).alias("w")))
+            .agg(F.min_by(F.struct("t", "payload"), _newest_first()).alias("w")))
 
 
 def disconnect_alerts(readings: DataFrame, interval: int, threshold: int,
@@ -137,9 +169,3 @@ def disconnect_alerts(readings: DataFrame, interval: int, threshold: int,
               .where(F.col("reason").isNotNull()))
     return alerts.select("oid", "slot", "reason", F.col("src.t").alias("t"),
                          alert_payload(F.col("src.payload"), F.col("src.t")).alias("payload"))
-
-
-def latest_alert_per_device(alerts: DataFrame) -> DataFrame:
-    """The alert of the latest slot for each device."""
-    best = F.max_by(F.struct("slot", "reason", "t", "payload"), F.col("slot"))
-    return alerts.groupBy("oid").agg(best.alias("a")).select("oid", "a.*")

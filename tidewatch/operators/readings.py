@@ -22,6 +22,10 @@ OFFSET_KEY = ["topic", "kafka_partition", "kafka_offset"]
 FEED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                "msg_key binary, msg_value binary")
 
+# Why a message is no reading; the first that applies.
+NO_VALUE, BAD_TEXT, BAD_JSON = "null value", "invalid UTF-8", "not a JSON object"
+NO_DEVICE, BAD_TIME = "oid missing, empty or not a string", "collect_time not HH:MM:SS:ffffff"
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes decoded as UTF-8; null when null or not valid UTF-8 (no replacement characters)."""
@@ -44,20 +48,6 @@ def dedupe_offsets(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(OFFSET_KEY)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its source has fewer splits than cores.
-
-    Decoding is CPU-bound; a large feed already arrives in many more splits than cores and is
-    left as it is, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def message_fields(feed: DataFrame) -> DataFrame:
     """Every feed row with its decoded fields and a rejection ``reason`` (null for a reading).
 
@@ -66,8 +56,8 @@ def message_fields(feed: DataFrame) -> DataFrame:
     ``HH:MM:SS:ffffff`` text), ``event_micros``, ``t`` and ``reason``.
     """
     text = utf8_text(F.col("msg_value"))
-    step = spread(feed).select(*OFFSET_KEY, "kafka_ts",
-                               F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
+    step = feed.select(*OFFSET_KEY, "kafka_ts",
+                       F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
     step = materialize(step, _obj=parse_json(F.col("payload")))
     obj = F.col("_obj")
     step = materialize(step, is_object=is_json_object(obj), _oid=json_string(obj, "oid"),
@@ -79,11 +69,11 @@ def message_fields(feed: DataFrame) -> DataFrame:
         F.when(is_clock_text(F.col("_clock")), F.col("_clock")).alias("clock"),
     )
     event = nearest_day_micros(clock_micros(F.col("clock")), F.col("kafka_ts"))
-    reason = (F.when(F.col("_null"), F.lit("null value"))
-              .when(F.col("payload").isNull(), F.lit("invalid UTF-8"))
-              .when(~F.col("is_object"), F.lit("not a JSON object"))
-              .when(F.col("oid").isNull(), F.lit("oid missing, empty or not a string"))
-              .when(F.col("clock").isNull(), F.lit("collect_time not HH:MM:SS:ffffff")))
+    reason = (F.when(F.col("_null"), F.lit(NO_VALUE))
+              .when(F.col("payload").isNull(), F.lit(BAD_TEXT))
+              .when(~F.col("is_object"), F.lit(BAD_JSON))
+              .when(F.col("oid").isNull(), F.lit(NO_DEVICE))
+              .when(F.col("clock").isNull(), F.lit(BAD_TIME)))
     return (step.withColumn("event_micros", F.when(F.col("clock").isNotNull(), event))
             .withColumn("t", epoch_seconds(F.col("event_micros")))
             .withColumn("reason", reason).drop("_null"))

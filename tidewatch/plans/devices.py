@@ -1,7 +1,7 @@
 """Device-feed jobs: decoding landed messages, event time, liveness and disconnect alerts.
 
-Batch forms over the landed feed table. The streaming forms of the same operators live in
-``tidewatch.streaming``; both share the decoding and the liveness rule.
+Alerts, status, counts and ledgers read the feed as a stream to its end (``tidewatch.streaming``);
+the other jobs read the table. All share the decoding and the liveness rule.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messag
                                           readings)
 from tidewatch.session import run_folder, stage_table
 from tidewatch.sources.parquet import write_parquet
-from tidewatch.sources.sinks import KeyedSnapshot, quarantine, write_batch
+from tidewatch.sources.sinks import KeyedSnapshot, quarantine
 from tidewatch.sources.tables import read_table, stream_table
 from tidewatch.streaming import feed as feed_streams
+from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
 from tidewatch.streaming.runner import run_to_end
 
 
@@ -127,35 +128,63 @@ def device_appearance_alerts(spark: SparkSession, tables_dir: str,
     return L.appearance_alerts(_activity(spark, tables_dir, interval))
 
 
+def _streamed_slots(spark: SparkSession, tables_dir: str, folder: str, interval: int) -> DataFrame:
+    """The readings that decide the slots, after the feed was read as a stream to its end."""
+    run_to_end(keep_slots(_feed_stream(spark, tables_dir), folder, interval))
+    return kept_slots(spark, folder)
+
+
 def device_liveness_status(spark: SparkSession, tables_dir: str, interval: int = 5,
                            threshold: int = 10) -> DataFrame:
+    """Status of every known device in every slot, from the feed read as a stream."""
+    slots = _streamed_slots(spark, tables_dir, run_folder(spark, "device_liveness_status"), interval)
+    return L.liveness_status(stage_table(L.slot_activity(slots, interval), "device_activity"), threshold)
+
+
+def device_liveness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts (5-second slots, 3-second threshold) without payload, from the feed read as a stream;
+    late readings undo those that they disprove."""
+    slots = _streamed_slots(spark, tables_dir, run_folder(spark, "device_liveness_stream"), 5)
+    return L.alert_reasons(stage_table(L.slot_activity(slots, 5), "device_activity"), 3)
+
+
+def device_outage_report(spark: SparkSession, tables_dir: str, interval: int = 5) -> DataFrame:
+    """Every run of slots in which a known device was silent: its last reading before, its first
+    after and the seconds between them (both null while it is away)."""
     activity = stage_table(_activity(spark, tables_dir, interval), "device_activity")
-    return L.liveness_status(activity, threshold)
+    return L.outages(readings(_feed(spark, tables_dir)), activity, interval)
+
 
+def feed_landing_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every offset of each partition: a reading, rejected and why, or missing."""
+    folder = run_folder(spark, "feed_landing_ledger")
+    run_to_end(feed_streams.land_decoded(_feed_stream(spark, tables_dir), folder))
+    return feed_streams.landing_ledger(spark, folder)
 
-def _alerts(spark: SparkSession, tables_dir: str, interval: int, threshold: int) -> DataFrame:
-    return L.disconnect_alerts(readings(_feed(spark, tables_dir)), interval, threshold,
-                               stage=lambda df: stage_table(df, "slot_winners"))
+
+def _alerts(spark: SparkSession, tables_dir: str, folder: str, interval: int, threshold: int) -> DataFrame:
+    """The feed read as a stream and each of its alerts published once to a table."""
+    slots = _streamed_slots(spark, tables_dir, folder, interval)
+    alerts = L.disconnect_alerts(slots, interval, threshold, stage=lambda df: stage_table(df, "slot_winners"))
+    return publish_alerts(alerts, f"{folder}/alerts")
 
 
 def disconnect_alerts_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disconnect alerts with 7-second slots and a 5-second threshold."""
-    return _alerts(spark, tables_dir, 7, 5)
+    return _alerts(spark, tables_dir, run_folder(spark, "disconnect_alerts_kafka"), 7, 5)
 
 
 def disconnect_alerts_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disconnect alerts with 5-second slots and a 3-second threshold."""
-    return _alerts(spark, tables_dir, 5, 3)
+    return _alerts(spark, tables_dir, run_folder(spark, "disconnect_alerts_fast"), 5, 3)
 
 
 def disconnect_alerts_redis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts (5-second slots, 3-second threshold) appended to a queue table and upserted into a
     keyed snapshot of the latest alert per device; returns the snapshot."""
-    alerts = _alerts(spark, tables_dir, 5, 3)
     folder = run_folder(spark, "disconnect_alerts_redis")
-    write_batch(alerts, f"{folder}/queue", 0)
     snapshot = KeyedSnapshot(f"{folder}/latest", key=["oid"], order="slot")
-    snapshot.write_batch(alerts, 0)
+    snapshot.write_batch(_alerts(spark, tables_dir, folder, 5, 3), 0)
     return snapshot.read(spark).select("oid", "slot", "reason", "t", "payload")
 
 
@@ -289,3 +318,20 @@ DISCONNECT_ALERTS_REDIS_SQL = _alerts_sql(5, 3) + """
 SELECT oid, arg_max(slot, slot) AS slot, arg_max(reason, slot) AS reason, arg_max(t, slot) AS t,
        arg_max(CAST(json_merge_patch(src, """ + _MARKERS.format(t="t") + """) AS VARCHAR), slot) AS payload
 FROM alerts WHERE reason IS NOT NULL GROUP BY oid"""
+
+DEVICE_LIVENESS_STREAM_SQL = _alerts_sql(5, 3) + "SELECT oid, slot, reason, t FROM alerts WHERE reason IS NOT NULL"
+
+DEVICE_OUTAGE_REPORT_SQL = _FEED_CTE + """,
+s AS (SELECT oid, t // 5 AS slot, min(t) AS lo, max(t) AS hi FROM rd GROUP BY 1, 2),
+n AS (SELECT oid, slot, hi, lead(slot) OVER w AS next_slot, lead(lo) OVER w AS next_t
+      FROM s WINDOW w AS (PARTITION BY oid ORDER BY slot))
+SELECT oid, hi AS down_t, next_t AS up_t, next_t - hi AS seconds FROM n
+WHERE next_slot > slot + 1 OR (next_slot IS NULL AND slot < (SELECT max(slot) FROM s))"""
+
+FEED_LANDING_LEDGER_SQL = _FEED_CTE + """
+SELECT topic, kafka_partition, min(kafka_offset), max(kafka_offset) + 1,
+       count(*) FILTER (oid IS NOT NULL AND clock IS NOT NULL), count(*) FILTER (msg_value IS NULL),
+       count(*) FILTER (msg_value IS NOT NULL AND payload IS NULL),
+       count(*) FILTER (payload IS NOT NULL AND obj IS NULL), count(*) FILTER (obj IS NOT NULL AND oid IS NULL),
+       count(*) FILTER (oid IS NOT NULL AND clock IS NULL), max(kafka_offset) + 1 - min(kafka_offset) - count(*)
+FROM r GROUP BY ALL"""

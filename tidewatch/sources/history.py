@@ -8,11 +8,14 @@ and a replayed write changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.time import utc_date_text
 from tidewatch.sources.jsontext import json_table
+from tidewatch.sources.parquet import read_if_written
 
 MEMBER_SCHEMA = {"name": "text", "oid": "text", "value": "lenient_double", "collect_time": "text"}
 STATE_COLUMNS = ["member", "score", "writes", "last_seq"]
@@ -54,29 +57,30 @@ class HistoryStore:
     """The history state as versioned Parquet partitioned by ``day``.
 
     Each ``apply`` writes a complete new version next to the old one (the table being read is
-    never overwritten); a one-row pointer table names the current version.
+    never overwritten) and then adds its number to the table of versions, in one step: a stop before
+    that leaves the earlier version current.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _version(self, spark: SparkSession) -> int:
-        try:
-            return spark.read.json(f"{self.path}/_current").head()["version"]
-        except Exception:  # no version written yet
-            return 0
+    def _current(self, spark: SparkSession) -> tuple[int, str | None]:
+        """The number of the current version and its folder."""
+        written = read_if_written(spark, f"{self.path}/versions", "version int, folder string")
+        newest = written.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+        return tuple(newest) if newest else (0, None)
 
     def state(self, spark: SparkSession) -> DataFrame:
-        version = self._version(spark)
-        if version == 0:
+        _, folder = self._current(spark)
+        if folder is None:
             return spark.createDataFrame([], "member string, score double, writes long, "
                                              "last_seq long, day string")
-        df = spark.read.parquet(f"{self.path}/v={version}")
+        df = spark.read.parquet(f"{self.path}/{folder}")
         return df.withColumn("day", F.col("day").cast("string"))
 
     def apply(self, spark: SparkSession, log: DataFrame) -> None:
         """Upsert the writes of ``log``; writes already applied are ignored."""
-        version = self._version(spark)
+        version, _ = self._current(spark)
         current = self.state(spark).select(*STATE_COLUMNS)
         fresh = (log.join(current.select("member", F.col("last_seq").alias("_applied")),
                           "member", "left")
@@ -89,10 +93,10 @@ class HistoryStore:
             (F.coalesce("o.writes", F.lit(0)) + F.coalesce("n.writes", F.lit(0))).alias("writes"),
             F.greatest("o.last_seq", "n.last_seq").alias("last_seq"))
         merged = merged.withColumn("day", utc_date_text(F.col("score")))
-        merged.write.mode("errorifexists").partitionBy("day").parquet(
-            f"{self.path}/v={version + 1}")
-        spark.createDataFrame([(version + 1,)], "version int").coalesce(1).write.mode(
-            "overwrite").json(f"{self.path}/_current")
+        folder = f"v{version + 1}-{uuid.uuid4().hex}"
+        merged.write.partitionBy("day").parquet(f"{self.path}/{folder}")
+        spark.range(1).select(F.lit(version + 1).alias("version"), F.lit(folder).alias("folder")).write.mode(
+            "append").parquet(f"{self.path}/versions")
 
     def scan(self, spark: SparkSession, start: float, end: float) -> DataFrame:
         """Members with ``start <= score <= end``, reading only the day partitions that overlap

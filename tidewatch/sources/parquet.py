@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +32,14 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read every slice under ``path`` with the file schemas merged: columns missing from a slice
     read as null, and ``key=value`` folder names become columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet. Other errors, such as
+    a store that can't be reached, are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

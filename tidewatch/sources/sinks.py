@@ -7,10 +7,7 @@ never duplicates rows.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,45 +19,19 @@ def quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").parquet(path)
 
 
-class JsonLinesWriter:
-    """Writes one JSON-lines file per partition into a folder, atomically by rename.
-
-    Stands for an external store's client: it is created on the executor for each partition, so
-    connections are opened once per partition rather than once per row.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def open(self, partition_id: int) -> JsonLinesWriter:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{partition_id:05d}.jsonl")
-        self._tmp = f"{self._final}.{uuid.uuid4().hex}.tmp"
-        self._fh = open(self._tmp, "w", encoding="utf-8")
-        return self
-
-    def write(self, row: Row) -> None:
-        self._fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
-
-    def close(self) -> None:
-        self._fh.close()
-        os.replace(self._tmp, self._final)
-
-
-def write_partitions(df: DataFrame, writer: JsonLinesWriter | Callable) -> None:
+def write_partitions(df: DataFrame, writer) -> None:
     """Hand each partition of ``df`` to ``writer`` on the executors (``foreachPartition``).
 
     ``writer`` has ``open(partition_id)`` returning an object with ``write(row)`` and ``close()``.
-    A retried task reopens its partition's output, so the result holds each row once.
+    Output counts only once it is closed, which happens after its last row; a task that fails before
+    opens it again when retried.
     """
     def run(rows: Iterable[Row]) -> None:
         ctx = TaskContext.get()
         out = writer.open(ctx.partitionId() if ctx else 0)
-        try:
-            for row in rows:
-                out.write(row)
-        finally:
-            out.close()
+        for row in rows:
+            out.write(row)
+        out.close()
 
     df.foreachPartition(run)
 

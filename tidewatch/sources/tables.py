@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,15 +19,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's files replayed as a file stream with a declared schema.
 
-    A table stored as a folder is streamed as that folder. A table stored as one file is
-    streamed from its parent folder with a file-name filter, so new files named like the table
-    join the stream as they land.
+    The path is a pattern, so a table may be one file or a folder, and new files named like the
+    table join the stream as they land.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(tables_dir, name)
-    local = path.removeprefix("file:")
-    if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", f"{name}.parquet*").parquet(tables_dir.rstrip("/"))
-    return reader.parquet(path)
+    return reader.parquet(f"{table_path(tables_dir, name)}*")

@@ -1,4 +1,4 @@
-"""Streaming jobs over a message feed: counts, value statistics, offset audit and alert sinks.
+"""Streaming jobs over a message feed: counts, value statistics, and offset audit.
 
 A feed stream has the landed table's columns; ``kafka_feed`` reads them from a Kafka topic when
 the connector is on the classpath, and ``stream_table`` replays a landed table. Copies of one
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewatch.operators.liveness import latest_alert_per_device
-from tidewatch.operators.readings import OFFSET_KEY, decode_messages, message_fields
-from tidewatch.sources.sinks import KeyedSnapshot, write_batch
-from tidewatch.streaming.liveness import disconnect_alert_stream
+from tidewatch.operators.readings import (BAD_JSON, BAD_TEXT, BAD_TIME, NO_DEVICE, NO_VALUE, OFFSET_KEY,
+                                          decode_messages, message_fields)
+from tidewatch.sources.sinks import write_batch
 from tidewatch.streaming.runner import _trigger
 
 DEDUPE_DELAY = "1 hour"
@@ -39,23 +38,30 @@ def distinct_messages(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     return feed.dropDuplicates(OFFSET_KEY)
 
 
+def land_new(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Add the messages of a batch that earlier batches haven't landed in the table at ``path``.
+
+    Only landed files whose offsets overlap the batch's are read for that.
+    """
+    new = batch.dropDuplicates(OFFSET_KEY)
+    if batch_id:
+        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        columns = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+        landed = (batch.sparkSession.read.schema(columns).parquet(path)
+                  .where(F.col("kafka_offset").between(low, high) & (F.col("batch_id") < batch_id)))
+        new = new.join(landed.select(*OFFSET_KEY), OFFSET_KEY, "left_anti")
+    write_batch(new.select(*batch.columns), path, batch_id)
+
+
 def land_messages(feed: DataFrame, path: str, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
     """Keep each message of a stream once in the table at ``path``, however late its copies come.
 
-    A batch leaves out what earlier batches landed. Only landed files whose offsets overlap the
-    batch's are read for that, so there is no state that grows and no watermark that drops rows.
+    A batch leaves out what earlier batches landed; no watermark drops rows.
     A batch that runs again replaces its own rows.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(OFFSET_KEY)
-        if batch_id:
-            low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-            columns = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
-            landed = (batch.sparkSession.read.schema(columns).parquet(path)
-                      .where(F.col("kafka_offset").between(low, high) & (F.col("batch_id") < batch_id)))
-            new = new.join(landed.select(*OFFSET_KEY), OFFSET_KEY, "left_anti")
-        write_batch(new.select(*batch.columns), path, batch_id)
+        land_new(batch, path, batch_id)
 
     writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -68,9 +74,12 @@ def device_message_counts(feed: DataFrame) -> DataFrame:
 
 
 def value_totals(feed: DataFrame) -> DataFrame:
-    """Sum and count of JSON-number values; the mean is derived when reading."""
+    """Sum and count of JSON-number values; the mean is derived when reading.
+
+    Whole parts and remainders are summed apart, so the sum of many values keeps its last digits.
+    """
     fields = message_fields(distinct_messages(feed)).where(F.col("value").isNotNull())
-    return fields.agg(F.sum("value").alias("value_total"),
+    return fields.agg((F.sum(F.rint("value")) + F.sum(F.col("value") - F.rint("value"))).alias("value_total"),
                       F.count(F.lit(1)).alias("value_count"))
 
 
@@ -91,48 +100,34 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
         F.count_distinct("kafka_offset").alias("messages"))
 
 
-def start_offset_audit(feed: DataFrame, path: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Append one audit row per micro-batch, topic and partition; a replayed batch rewrites its
-    own rows only."""
+def land_decoded(feed: DataFrame, folder: str, trigger: str | None = None) -> StreamingQuery:
+    """Land each message of a stream once, decoded: as a reading in ``folder/readings`` or with its
+    reason in ``folder/rejects``. Each batch's offsets go to ``folder/offsets``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(offset_ranges(batch), path, batch_id)
-
-    writer = (distinct_messages(feed).writeStream.foreachBatch(each)
-              .option("checkpointLocation", checkpoint))
+        fields = message_fields(batch).persist()
+        land_new(fields.where("reason IS NULL").select(*OFFSET_KEY, "kafka_ts", "oid", "t", "value", "payload"),
+                 f"{folder}/readings", batch_id)
+        land_new(fields.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"),
+                 f"{folder}/rejects", batch_id)
+        write_batch(offset_ranges(fields), f"{folder}/offsets", batch_id)
+        fields.unpersist()
+
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
     return _trigger(writer, trigger).start()
 
 
-def audited_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Whole-stream ranges from the audit rows: batches of one partition do not overlap."""
-    rows = spark.read.parquet(path)
-    return rows.groupBy("topic", "kafka_partition").agg(
-        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
-        F.sum("messages").alias("messages"))
-
-
-def start_disconnect_alerts(feed: DataFrame, queue: str, checkpoint: str, interval: int,
-                            threshold: int, delay: str = "1 hour", trigger: str | None = None,
-                            kafka: dict | None = None, latest: str | None = None
-                            ) -> StreamingQuery:
-    """Run the detector and deliver every alert once per micro-batch.
-
-    Alerts are appended to the ``queue`` table (idempotent per batch). With ``kafka`` options
-    (``kafka.bootstrap.servers`` and ``topic``) each alert is also published unkeyed as its JSON
-    payload; with ``latest`` the newest alert per device is kept as a keyed snapshot.
-    """
-    alerts = disconnect_alert_stream(feed, interval, threshold, delay)
-    snapshot = KeyedSnapshot(latest, key=["oid"], order="slot") if latest else None
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, queue, batch_id)
-        if snapshot is not None:
-            snapshot.write_batch(latest_alert_per_device(batch), batch_id)
-        if kafka:
-            batch.select(F.col("payload").alias("value")).write.format("kafka").options(
-                **kafka).save()
-        batch.unpersist()
-
-    writer = alerts.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+def landing_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition its range of offsets and how many were read, rejected for each reason, or never
+    came, from the tables of ``land_decoded``."""
+    schema = "topic string, kafka_partition int, kafka_offset long"
+    good = (spark.read.schema(schema).parquet(f"{folder}/readings")
+            .select(*OFFSET_KEY, F.lit("reading").alias("reason")))
+    bad = (spark.read.schema(schema + ", reason string").parquet(f"{folder}/rejects")
+           .select(*OFFSET_KEY, "reason"))
+    names = {"readings": "reading", "no_value": NO_VALUE, "bad_text": BAD_TEXT, "bad_json": BAD_JSON,
+             "no_device": NO_DEVICE, "bad_time": BAD_TIME}
+    first, end = F.min("kafka_offset"), F.max("kafka_offset") + 1
+    return good.union(bad).groupBy("topic", "kafka_partition").agg(
+        first.alias("from_offset"), end.alias("until_offset"),
+        *[F.count_if(F.col("reason") == reason).alias(name) for name, reason in names.items()],
+        (end - first - F.count(F.lit(1))).alias("missing"))

@@ -1,115 +1,68 @@
-"""The disconnect detector as a stateful stream.
+"""The disconnect detector on a stream, with results that don't depend on order or batches.
 
-Readings are grouped by device and handed to ``applyInPandasWithState``. Per device the state
-keeps the best reading of every slot not yet closed and the last closed slot with its best
-reading. A slot closes when the event-time watermark passes its end; closing slots in order
-applies the liveness rule of ``tidewatch.operators.liveness`` and emits ``appeared``, ``gap`` and
-``silent`` alerts. An event-time timeout wakes a device that receives no input, so a silence is
-reported without new data, and the state is dropped after the silence alert.
-
-Readings later than the watermark (their slot already closed) are dropped: with a watermark delay
-larger than the lateness of the data, the stream emits exactly the alerts of the table form for
-every closed slot. Each device's rows arrive in bounded Arrow chunks, so a device sending a third
-of all rows costs memory per chunk and per open slot, not per row.
+The state is a table: each batch adds the newest reading of every device and slot that it holds.
+The newest of the newest is the same in any order and with copies, so a late reading corrects what
+follows from its slot, however late it is, and devices without new input need no wake-up. A batch
+that runs again replaces its own rows, and a restart goes on from the checkpoint.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidewatch.functions.alerts import alert_payload
-from tidewatch.operators.readings import message_fields
-
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewatch.operators.liveness import newest_readings
+from tidewatch.operators.readings import OFFSET_KEY, message_fields
+from tidewatch.session import stage_table
+from tidewatch.sources.parquet import read_if_written
+from tidewatch.sources.sinks import write_batch
+from tidewatch.streaming.feed import land_new, offset_ranges
+from tidewatch.streaming.runner import _trigger
+
+SLOT_SCHEMA = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, oid string, "
+               "t long, payload string")
 ALERT_SCHEMA = "oid string, slot long, reason string, t long, payload string"
-STATE_SCHEMA = "last_slot long, last_json string, pending string"
-
-
-def _better(a: list, b: list) -> bool:
-    """Whether reading ``a`` beats ``b`` as a slot's newest: greater ``t``, then earlier landing
-    time, partition, offset and topic. Readings are ``[t, landed_us, partition, offset, topic,
-    payload]``."""
-    return (-a[0], a[1], a[2], a[3], a[4]) < (-b[0], b[1], b[2], b[3], b[4])
-
-
-def make_detector(interval: int, threshold: int):
-    """The per-device state function for ``applyInPandasWithState``."""
-
-    def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-        oid = key[0]
-        if state.exists:
-            last_slot, last_json, pending_json = state.get
-            last = json.loads(last_json) if last_json else None
-            pending = {int(k): v for k, v in json.loads(pending_json).items()}
-        else:
-            last_slot, last, pending = None, None, {}
-        watermark_ms = state.getCurrentWatermarkMs()
-        close_upto = watermark_ms // (interval * 1000) - 1 if watermark_ms > 0 else None
-
-        for chunk in chunks:
-            for row in chunk.itertuples(index=False):
-                slot = row.t // interval
-                if close_upto is not None and slot <= close_upto:
-                    continue  # its slot is already closed: later than the watermark
-                if last_slot is not None and slot <= last_slot:
-                    continue
-                reading = [int(row.t), int(row.landed_us), int(row.kafka_partition),
-                           int(row.kafka_offset), row.topic, row.payload]
-                best = pending.get(slot)
-                if best is None or _better(reading, best):
-                    pending[slot] = reading
-
-        alerts = []
-        if close_upto is not None:
-            for slot in sorted(s for s in pending if s <= close_upto):
-                cur = pending.pop(slot)
-                if last is not None and slot > last_slot + 1:
-                    alerts.append((oid, last_slot + 1, "silent", last[0], last[5]))
-                prev = last if (last is not None and last_slot == slot - 1) else None
-                if prev is None:
-                    alerts.append((oid, slot, "appeared", cur[0], cur[5]))
-                elif cur[0] - prev[0] > threshold:
-                    alerts.append((oid, slot, "gap", cur[0], cur[5]))
-                last_slot, last = slot, cur
-            if last is not None and last_slot + 1 <= close_upto:
-                alerts.append((oid, last_slot + 1, "silent", last[0], last[5]))
-                last = None
-
-        if pending or last is not None:
-            state.update((last_slot, json.dumps(last) if last else None,
-                          json.dumps({str(k): v for k, v in pending.items()})))
-            wake = min(pending) + 1 if pending else last_slot + 2
-            state.setTimeoutTimestamp(max(wake * interval * 1000, watermark_ms + 1))
-        elif state.exists:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["oid", "slot", "reason", "t", "payload"])
-
-    return detect
-
-
-def stream_readings(feed: DataFrame, delay: str) -> DataFrame:
-    """Valid readings of a feed stream with an event-time watermark ``delay`` behind the newest
-    reading. Exact copies need no removal: the newest reading of a slot is the same with them."""
-    fields = message_fields(feed).where(F.col("reason").isNull())
-    return (fields.select("oid", "t", F.unix_micros("kafka_ts").alias("landed_us"),
-                          "kafka_partition", "kafka_offset", "topic", "payload",
-                          F.timestamp_micros("event_micros").alias("event_ts"))
-            .withWatermark("event_ts", delay))
 
 
-def disconnect_alert_stream(feed: DataFrame, interval: int, threshold: int,
-                            delay: str = "1 hour") -> DataFrame:
-    """Alerts ``(oid, slot, reason, t, payload)`` of a streaming feed, emitted as slots close."""
-    rows = stream_readings(feed, delay)
-    raw = rows.groupBy("oid").applyInPandasWithState(
-        make_detector(interval, threshold), ALERT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return raw.select("oid", "slot", "reason", "t",
-                      alert_payload(F.col("payload"), F.col("t")).alias("payload"))
+def keep_slots(feed: DataFrame, folder: str, interval: int, trigger: str | None = None) -> StreamingQuery:
+    """Keep the newest reading per device and slot of a feed stream in ``folder/slots``.
+
+    Messages that can't be read go to ``folder/rejects``, once each and with the reason; consumed
+    offsets go to ``folder/offsets``, for each batch. The checkpoint lies in ``folder`` as well.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fields = message_fields(batch).persist()
+        valid = fields.where("reason IS NULL").select(*OFFSET_KEY, "kafka_ts", "oid", "t", "payload")
+        write_batch(newest_readings(valid, interval), f"{folder}/slots", batch_id)
+        land_new(fields.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"),
+                 f"{folder}/rejects", batch_id)
+        write_batch(offset_ranges(fields), f"{folder}/offsets", batch_id)
+        fields.unpersist()
+
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
+    return _trigger(writer, trigger).start()
+
+
+def kept_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings kept by ``keep_slots``: all that the liveness operators need. A slot that several
+    batches held has a row of each."""
+    return read_if_written(spark, f"{folder}/slots", SLOT_SCHEMA)
+
+
+def publish_alerts(alerts: DataFrame, path: str, kafka: dict | None = None) -> DataFrame:
+    """Add the alerts that the table at ``path`` doesn't have yet, by device, slot and reason.
+
+    Returns the whole table. With ``kafka`` options (``kafka.bootstrap.servers`` and ``topic``) new
+    alerts are sent there first, unkeyed, as their JSON payload; a stop between the two steps sends
+    them again.
+    """
+    spark = alerts.sparkSession
+    key = ["oid", "slot", "reason"]
+    new = alerts.join(read_if_written(spark, path, ALERT_SCHEMA).select(*key), key, "left_anti")
+    new = new.select("oid", "slot", "reason", "t", "payload")
+    if kafka:
+        new = stage_table(new, "new_alerts")
+        new.select(F.col("payload").alias("value")).write.format("kafka").options(**kafka).save()
+    new.write.mode("append").parquet(path)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
