@@ -78,5 +78,5 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, job)}/stage"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
