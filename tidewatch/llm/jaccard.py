@@ -11,7 +11,9 @@ The join looks sets up in index lists and uses relations between sets to skip wo
 - The answer of a list's first set is computed exactly and handed on: sets linked with it belong
   together without a further comparison. Only pairs of a list that are still in different
   components are compared, and of those only the ones that the distances to a common set, being
-  a metric, leave open.
+  a metric, and parity sketches leave open. A sketch has a bit for each group of shingles, set if
+  the set has an odd number of them. Where two sketches differ the sets do too, so sets whose
+  sketches differ in more places than linked sets can are no link, and that is certain.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from tidewatch.llm.hashing import mix, shingle_set, word_hashes
 from tidewatch.session import stage_table
 
 BANDS, ROWS = 44, 4
+#: 64-bit words of a parity sketch.
+SKETCH = 16
 _SEEDS = mix(np.arange(1000, 1000 + 2 * BANDS * ROWS, dtype=np.uint64))
 _FLIP = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32)[:, None]
 _TIMES = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -48,22 +52,30 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each group of shingles, whether the set has an odd number of them."""
+    groups = (shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64)
+    odd = np.bincount(groups, minlength=64 * SKETCH).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, first, second, keys = [], [], [], []
+            counts, first, second, keys, sketches = [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(word_hashes(text.as_py()), size)
                 counts.append(len(found))
                 first.append(found.sum(dtype=np.uint64))
                 second.append(mix(found).sum(dtype=np.uint64))
                 keys.append(band_keys(found) if len(found) else None)
+                sketches.append(parity_sketch(found))
             yield pa.record_batch(
                 [batch.column(0), pa.array(counts, pa.int64()),
                  pa.array(np.array(first, np.uint64).view(np.int64)),
                  pa.array(np.array(second, np.uint64).view(np.int64)),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys", "sketch"])
     return run
 
 
@@ -103,8 +115,8 @@ def link_documents(documents: DataFrame, percent: int = 75, size: int = 5) -> Da
         raise ValueError("the index lists are laid out for 75 percent and more")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage_table(documents.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"),
-        "jaccard")
+        _signatures(size),
+        "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, sketch array<long>"), "jaccard")
     known = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = known.groupBy("sum_a", "sum_b", "n_shingles").agg(F.min("doc_id").alias("id"))
     copies = (known.select("doc_id", "sum_a", "sum_b", "n_shingles")
@@ -126,7 +138,7 @@ def link_documents(documents: DataFrame, percent: int = 75, size: int = 5) -> Da
     edges = stage_table(copies.union(told.where(linked).select("a", "b")), "jaccard")
     parts = connected_components(edges)
 
-    # Pairs of a list in different components, unless sizes or distances to one set exclude them.
+    # Pairs of a list in different components, unless sizes, distances to one set or sketches exclude them.
     apart = (told.groupBy(F.col("a").alias("id"))
              .agg(F.min("b").alias("via"), F.min(1 - F.col("shared") / F.col("joint")).alias("gap"),
                   F.count("*").alias("texts")).where("texts = 1").drop("texts"))
@@ -134,13 +146,16 @@ def link_documents(documents: DataFrame, percent: int = 75, size: int = 5) -> Da
                .withColumn("component", F.coalesce("component", "id")))
     mixed = (members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("key"))
-    members = stage_table(members.join(mixed, "key").join(apart, "id", "left")
-                          .select("key", "id", "n", "component", "via", "gap"), "jaccard")
+    sketches = known.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+    members = stage_table(members.join(mixed, "key").join(apart, "id", "left").join(sketches, ["id", "n"])
+                          .select("key", "id", "n", "component", "via", "gap", "sketch"), "jaccard")
+    differ = " + ".join(f"bit_count(a.sketch[{k}] ^ b.sketch[{k}])" for k in range(SKETCH))
     a, b = members.alias("a"), members.alias("b")
     open_pairs = a.join(b, F.expr(
         f"a.key = b.key AND a.component < b.component AND a.n * 100 >= b.n * {percent} "
         f"AND b.n * 100 >= a.n * {percent} AND NOT coalesce(a.via = b.via AND "
-        f"abs(a.gap - b.gap) > {1 - percent / 100} + 1e-9, false)"))
+        f"abs(a.gap - b.gap) > {1 - percent / 100} + 1e-9, false) "
+        f"AND ({differ}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"))
     more = _compare(open_pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
                     .groupBy("a", "b").count().where("count > 1").drop("count"), documents, size).where(linked)
     joined = connected_components(parts.select("node", "component").union(more.select("a", "b"))
