@@ -88,6 +88,15 @@ def test_base_scores_are_exact_and_the_model_beats_them(spark):
     assert all(got[i].score > got[i].base_score for i in range(0, 40, 4))
 
 
+def test_scores_do_not_depend_on_how_texts_are_spread(spark):
+    pick = random.Random(2)
+    texts = [" ".join(pick.choice("abcdefgh"[:2 + k % 7]) for _ in range(3 + k % 40)) for k in range(280)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_texts(t, F.col("doc_id") % 4 != 0).collect()}
+                 for t in (table.coalesce(1), table.repartition(70, "doc_id")))
+    assert many == pytest.approx(one, rel=1e-12)
+
+
 def test_a_ledger_has_exact_measurements(spark):
     loop = "a b c d e f g h i "
     texts = [None, "", loop * 5, "x y\nx y\n \nz ###", " ".join(map(str, range(40))) + " " + loop + "é " + loop]

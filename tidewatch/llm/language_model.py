@@ -2,8 +2,8 @@
 
 The probability of a token after another is a mixture of maximum-likelihood estimates: bigram,
 unigram and uniform. The mixture weights depend on how often the context occurs (its bucket) and
-come from expectation-maximisation on deleted counts: each occurrence in a held-out part is
-predicted from all other occurrences in the training texts (deleted interpolation).
+come from expectation-maximisation on deleted counts: each occurrence in the training texts is
+predicted from all others (deleted interpolation).
 
 Counts are over all training texts and far too many for one machine. Texts are hashed once into
 blocks of token numbers. Each block sends its distinct n-grams to the partition that owns their hash
@@ -26,8 +26,6 @@ from tidewatch.session import stage_table
 
 #: Tokens in a block, unless a single text has more.
 BLOCK_TOKENS = 1_500_000
-#: About so many blocks, spread over the corpus, serve to fit the mixture weights.
-HELD_OUT_BLOCKS = 32
 #: Hash ranges that counts are added up in: about one for each block, so that each stays as small.
 MOST_RANGES = 1 << 14
 BUCKETS = 24
@@ -194,14 +192,13 @@ def score_texts(documents: DataFrame, learn) -> DataFrame:
     totals = stage_table(grams.groupBy("gram", "part").applyInPandas(
         _add_up, "block string, gram int, part int, totals binary, seen long, kinds long"),
         "language_model")
-    seen, kinds, count = (totals.where("gram = 1")
-                          .agg(F.sum("seen"), F.sum("kinds"), F.countDistinct("block")).first())
+    seen, kinds = totals.where("gram = 1").agg(F.sum("seen"), F.sum("kinds")).first()
     seen, kinds = seen or 0, kinds or 0
-    near = F.pmod(F.hash("block"), F.lit(max(1, (count or 0) // HELD_OUT_BLOCKS))) == 0
-    together = lambda keep: totals.where(keep).groupBy("block").cogroup(blocks.where(keep).groupBy("block"))
-    cells = (together(near).applyInPandas(_cells(seen, kinds), "bucket long, two long, one long, n long")
-             .groupBy("bucket", "two", "one").agg(F.sum("n").alias("n")).toPandas())
-    scored = together(F.lit(True)).applyInPandas(
+    together = totals.groupBy("block").cogroup(blocks.groupBy("block"))
+    cells = (together.applyInPandas(_cells(seen, kinds), "bucket long, two long, one long, n long")
+             .groupBy("bucket", "two", "one").agg(F.sum("n").alias("n")).toPandas()
+             .sort_values(["bucket", "two", "one"]))  # sums of floats depend on their order
+    scored = together.applyInPandas(
         _score(seen, kinds, fit_weights(cells, kinds)),
         "row_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     doc_id = F.when(F.col("row_id") != _NO_ID, F.col("row_id")).alias("doc_id")
