@@ -152,6 +152,18 @@ def test_surrogates_keep_identity_and_form(spark):
     assert sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_secrets_are_found_in_any_case_and_quoting(spark):
+    # Invented secrets.
+    token = "9233A8EC" * 5
+    texts = [f'TOKEN = "{token}"', f"see {token} there", "password: hunter22", "Api_Key='hunter22'", "db_password=hunter22",
+             '{"secret": "hunter22 and more"}', "token=p@hunter22", "the password is long"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_private_data(rows, "key").collect()}
+    assert not any(s in t for t in got.values() for s in (token, "hunter22", "and more"))
+    assert re.fullmatch('TOKEN = "([0-9A-F]{40})"', got[0])[1] == got[1].split()[1] and got[7] == texts[7]
+    assert got[2].startswith("password: ") and got[5].startswith('{"secret": "') and got[5].endswith('"}')
+
+
 def test_archives_are_read_back_through_the_index(spark):
     rows = [(k, f"http://www.site{k % 7}.example/p?{k}", f"<p>{k % 5}é</p>") for k in range(40)]
     rows += [(50, None, None), (51, "not a url", ""), (40, "http://x.example", "é" * 70000)]

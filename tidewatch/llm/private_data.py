@@ -15,11 +15,12 @@ from tidewatch.session import stage_table
 
 _MALE = "Mr|Herr|Monsieur|Señor|г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|г-жа"
+_LABEL = r"(?i:password|passwd|secret|api_key|token)[\"']?\s{0,3}[=:]\s{0,3}"
 #: What each kind of entity looks like. The first that matches at a place counts.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<=\b(?:password|passwd|secret|api_key|token)[=:])[^\s\"',;]{6,}|\bAKIA[0-9A-Z]{16}\b"
-              r"|\b(?=[0-9a-f]*[0-9])[0-9a-f]{32,}\b",
+    "secret": rf"(?<=[\"'])(?<={_LABEL}[\"'])[^\"'\r\n]{{6,}}(?=[\"'])|(?<=[=:\s\"'])(?<={_LABEL}[\"']?)[^\s\"',;]{{6,}}"
+              r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
@@ -30,7 +31,7 @@ KINDS = {
 }
 _ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What every entity has; texts without it aren't searched.
-_HINT = rf"[@0-9]|\b(?:{_MALE}|{_FEMALE})\b|(?:password|passwd|secret|api_key|token)[=:]|AKIA"
+_HINT = rf"[@0-9]|\b(?:{_MALE}|{_FEMALE})\b|{_LABEL}|AKIA"
 #: Given names and endings of family names by gender and script.
 NAMES = {
     ("man", "latin"): (["Adam", "Carl", "David", "Erik", "Hugo", "Leon", "Martin", "Oscar"], ""),
@@ -45,7 +46,8 @@ _SYLLABLES = {"latin": "ba be bo da de do fa ga ka ke la le lo ma me mo na ne no
 def kind_of(value: Column, before: Column) -> Column:
     """The kind of a match; a name's gender is in the title ``before`` it."""
     whole = lambda kind: value.rlike(f"^(?:{KINDS[kind]})$")
-    return (F.when(value.contains("@"), "email").when(whole("address"), "address")
+    before = F.substring(before, -40, 40)
+    return (F.when(whole("email"), "email").when(before.rlike(rf"{_LABEL}[\"']?$"), "secret").when(whole("address"), "address")
             .when(whole("card"), "card").when(whole("national_id"), "national_id").when(whole("phone"), "phone")
             .when(before.rlike(rf"\b(?:{_FEMALE})\.? $"), "woman").when(before.rlike(rf"\b(?:{_MALE})\.? $"), "man")
             .otherwise("secret"))
@@ -65,10 +67,10 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
 
     def same_shape(text: Column, stream: int = 0) -> Column:
         pick = lambda letters, i: F.substring(F.lit(letters), (noise(i + stream) % len(letters) + 1).cast("int"), 1)
-        hexadecimal = text.rlike("^[0-9a-f]+$") & (F.length(text) >= 12)
+        hexadecimal = text.rlike("^[0-9a-fA-F]+$") & (F.length(text) >= 12)
         return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
             F.when(c.rlike("[1-9]"), pick("123456789", i)).when(c == "0", pick("0123456789", i))
-            .when(hexadecimal, pick("abcdef", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
+            .when(hexadecimal & c.rlike("[a-f]"), pick("abcdef", i)).when(hexadecimal, pick("ABCDEF", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i))
             .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
             .when(c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", i))
             .when(c.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c))), "")
