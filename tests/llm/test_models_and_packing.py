@@ -164,6 +164,20 @@ def test_secrets_are_found_in_any_case_and_quoting(spark):
     assert got[2].startswith("password: ") and got[5].startswith('{"secret": "') and got[5].endswith('"}')
 
 
+def test_whole_names_and_later_mentions_are_replaced(spark):
+    # Invented people.
+    texts = ["Frau Anna Maria Schmidt came. Schmidt said so, and Anna's car left.", "Mr McDonald, Mrs O'Neill and Ms Lee-Jones",
+             "Mr John F. Kennedy and Mr J.F. Kennedy", "Herr Dr. Ludwig van Beek", "г-жа Анна Иванова, г-н Иванов", "Mr said nothing"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_private_data(rows, "key").collect()}
+    for part in "Anna Maria Schmidt Donald Neill Lee Jones John Kennedy Ludwig Beek Анна Иванов".split():
+        assert not any(re.search(rf"\b{part}", t) for t in got.values()), part
+    family = re.match(r"Frau \w+ \w+ (\w+) came\. (\w+) said so, and \w+'s car left\.$", got[0])
+    assert family[1] == family[2] and got[5] == texts[5]
+    john = re.match(r"Mr (\w)\w+ (\w)\. (\w+) and Mr (\w)\.(\w)\. (\w+)$", got[2])
+    assert john.groups()[:3] == john.groups()[3:]
+
+
 def test_archives_are_read_back_through_the_index(spark):
     rows = [(k, f"http://www.site{k % 7}.example/p?{k}", f"<p>{k % 5}é</p>") for k in range(40)]
     rows += [(50, None, None), (51, "not a url", ""), (40, "http://x.example", "é" * 70000)]

@@ -2,8 +2,12 @@
 
 A surrogate looks like what it stands for: digits for digits, letters of the same script and case,
 valid check digits, and names of the same gender. It depends only on a key and the entity, so all
-mentions of an entity get the same surrogate, in every document. Surrogates are checked against each
+mentions of an entity get the same surrogate, in every document and however they are written: numbers
+are known by their digits, people by each part of their name. Surrogates are checked against each
 other and against the real entities; on a collision all but one entity get another.
+
+People are found by a title before their name. All parts of that name are then replaced wherever they
+are in the text.
 """
 
 from __future__ import annotations
@@ -26,33 +30,90 @@ KINDS = {
     "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|(?<![\d\w])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\d\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "man": rf"(?<=\b(?:{_MALE})\.? )\p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
-    "woman": rf"(?<=\b(?:{_FEMALE})\.? )\p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+_PARTICLE = r"(?:(?:Dr|Prof)\.?|(?i:van|von|vom|zu|zur|der|den|de|la|las|los|del|di|da|dos|du|le|ten|ter|bin|ibn|al|el|y))"
+#: A part of a name, with inner capitals, hyphens and apostrophes, but without a possessive s.
+_PART = r"\p{Lu}(?:['’-](?!s\b))?[\p{L}\p{M}]+(?:['’-](?!s\b)[\p{L}\p{M}]+)*"
+_NAME = rf"(?:{_PARTICLE} |\p{{Lu}}(?:\. ?| )|{_PART} ){{0,30}}{_PART}"
 #: What every entity has; texts without it aren't searched.
 _HINT = rf"[@0-9]|\b(?:{_MALE}|{_FEMALE})\b|{_LABEL}|AKIA"
-#: Given names and endings of family names by gender and script.
-NAMES = {
-    ("man", "latin"): (["Adam", "Carl", "David", "Erik", "Hugo", "Leon", "Martin", "Oscar"], ""),
-    ("woman", "latin"): (["Alice", "Clara", "Diana", "Emma", "Helen", "Laura", "Maria", "Nora"], ""),
-    ("man", "cyrillic"): (["Антон", "Борис", "Виктор", "Денис", "Иван", "Олег", "Павел", "Роман"], "ов"),
-    ("woman", "cyrillic"): (["Алла", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"], "ова"),
-}
+#: Endings of surrogate names by kind and script.
+ENDINGS = {("man", "latin"): "us", ("woman", "latin"): "na", ("family", "latin"): "",
+           ("man", "cyrillic"): "мир", ("woman", "cyrillic"): "на", ("family", "cyrillic"): "енко"}
 _SYLLABLES = {"latin": "ba be bo da de do fa ga ka ke la le lo ma me mo na ne no pa ra re ro sa se ta te to va ve wa za",
               "cyrillic": "ба бе бо да де до фа га ка ке ла ле ло ма ме мо на не но па ра ре ро са се та те то ва ве ша за"}
 
 
-def kind_of(value: Column, before: Column) -> Column:
-    """The kind of a match; a name's gender is in the title ``before`` it."""
+def kind_of(value: Column, before: Column, people: Column) -> Column:
+    """The kind of a match, given the text ``before`` it and the names in its text."""
     whole = lambda kind: value.rlike(f"^(?:{KINDS[kind]})$")
     before = F.substring(before, -40, 40)
     return (F.when(whole("email"), "email").when(before.rlike(rf"{_LABEL}[\"']?$"), "secret").when(whole("address"), "address")
             .when(whole("card"), "card").when(whole("national_id"), "national_id").when(whole("phone"), "phone")
-            .when(before.rlike(rf"\b(?:{_FEMALE})\.? $"), "woman").when(before.rlike(rf"\b(?:{_MALE})\.? $"), "man")
+            .when(value.rlike(r"^\p{Lu}\.?$"), "initial")
+            .when(F.array_contains(people["family"], value), "family")
+            .when(F.array_contains(people["woman"], value), "woman").when(F.array_contains(people["man"], value), "man")
             .otherwise("secret"))
 
 
+def people_in(text: Column) -> Column:
+    """Parts of the names that follow a title: ``family`` names, and given names by gender."""
+    def names(titles: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(rf"(?<=(?<!\p{{L}})(?:{titles})\.? ){_NAME}"), F.lit(0))
+        part = rf"(?<![\p{{L}}\p{{M}}'’-])(?!{_PARTICLE} ){_PART}"
+        return F.transform(found, lambda n: F.regexp_extract_all(n, F.lit(part), F.lit(0)))
+
+    men, women = names(_MALE), names(_FEMALE)
+    given = lambda people: F.array_distinct(F.flatten(F.transform(people, lambda n: F.slice(n, 1, F.greatest(F.size(n) - 1, F.lit(0))))))
+    family = F.array_distinct(F.transform(F.concat(men, women), lambda n: F.try_element_at(n, F.lit(-1))))
+    return F.struct(F.array_compact(family).alias("family"), given(women).alias("woman"), given(men).alias("man"))
+
+
+def _pattern(people: Column) -> Column:
+    """What to replace in a text that names ``people``: also each part of their names, and initials before it."""
+    every = F.array_join(F.array_distinct(F.concat(people["family"], people["woman"], people["man"])), "|")
+    name = F.concat(F.lit("(?:"), every, F.lit(r")(?![\p{L}\p{M}])"))
+    start = r"|(?<![\p{L}\p{M}])"
+    return F.when(every == "", F.lit(_ANY)).otherwise(F.concat(
+        F.lit(_ANY + start), name, F.lit(start + r"\p{Lu}\.(?= ?(?:\p{Lu}\. ?){0,9}"), name, F.lit(")"),
+        F.lit("|(?<=(?:"), every, F.lit(r") )\p{Lu}(?= "), name, F.lit(")")))
+
+
+#: Country codes: one digit, two, or else three.
+_COUNTRY = r"^\+ ?(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_FEMALE_ENDING = r"(?<=[оеёи][вн])а$"
+
+
+def entity_of(kind: Column, mention: Column) -> Column:
+    """What all mentions of an entity have in common."""
+    return (F.when(kind == "card", F.regexp_replace(mention, r"\D", ""))
+            .when(kind == "phone", F.regexp_replace(F.regexp_replace(mention, _COUNTRY, ""), r"\D", ""))
+            .when(kind == "family", F.regexp_replace(F.lower(mention), _FEMALE_ENDING, ""))
+            .when(kind.isin("email", "man", "woman", "initial"), F.lower(mention)).otherwise(mention))
+
+
+def like_mention(kind: Column, mention: Column, new: Column) -> Column:
+    """An entity's surrogate ``new``, written as the ``mention`` is."""
+    country = F.when(kind == "phone", F.regexp_extract(mention, _COUNTRY, 0)).otherwise("")
+    rest = F.substring(mention, F.length(country) + 1, F.length(mention))
+    count = lambda i: F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"\D", ""))
+    digits = F.array_join(F.transform(F.split(rest, ""), lambda c, i: F.when(
+        c.rlike(r"^\d$"), F.substring(new, count(i), F.lit(1))).otherwise(c)), "")
+    name = F.when((kind == "family") & F.lower(mention).rlike(_FEMALE_ENDING), F.concat(new, F.lit("а"))).otherwise(new)
+    return (F.when(kind.isin("card", "phone"), F.concat(country, digits))
+            .when(kind == "initial", F.concat(F.upper(F.substring(new, 1, 1)), F.substring(mention, 2, 1)))
+            .when(kind.isin("family", "man", "woman"), F.when(mention == F.upper(mention), F.upper(name)).otherwise(F.initcap(name)))
+            .otherwise(new))
+
+
+def _first_syllable(value: Column, key: str) -> Column:
+    """The same for all names with an initial, so that initials fit the names they stand for."""
+    pick = F.pmod(F.xxhash64(F.sha2(F.concat(F.lit(key + "|initial|"), F.substring(value, 1, 1)), 256)), F.lit(32)).cast("int")
+    of = lambda script: F.get(F.array(*map(F.lit, _SYLLABLES[script].split())), pick)
+    return F.when(value.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
+
+
 def _luhn_digit(digits: Column) -> Column:
     """The check digit that follows ``digits``."""
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(
@@ -75,27 +136,25 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
             .when(c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", i))
             .when(c.rlike(r"\p{L}"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c))), "")
 
-    def name(gender: str, script: str) -> Column:
-        given, ending = NAMES[gender, script]
+    def name(script: str) -> Column:
         parts = F.array(*map(F.lit, _SYLLABLES[script].split()))
-        family = F.initcap(F.concat(*[F.get(parts, (noise(F.lit(k)) % 32).cast("int")) for k in range(4)], F.lit(ending)))
-        first = F.get(F.array(*map(F.lit, given)), (noise(F.lit(9)) % len(given)).cast("int"))
-        return F.when(value.contains(" "), F.concat_ws(" ", first, family)).otherwise(family)
+        more = [F.get(parts, (noise(F.lit(k)) % 32).cast("int")) for k in range(3 + attempt // 4)]
+        ending = F.when(kind == "man", ENDINGS["man", script]).when(kind == "woman", ENDINGS["woman", script])
+        if script == "cyrillic":
+            ending = ending.when(value.rlike("[оеёи][вн]$"), "ов")
+        return F.concat(_first_syllable(value, key), *more, ending.otherwise(ENDINGS["family", script]))
 
     card = F.concat(F.substring(value, 1, 1), same_shape(F.expr("substring(value, 2, length(value) - 2)")))
-    named = F.when(value.rlike(r"\p{IsCyrillic}"), F.when(kind == "man", name("man", "cyrillic"))
-                   .otherwise(name("woman", "cyrillic"))).when(kind == "man", name("man", "latin")).otherwise(name("woman", "latin"))
+    named = F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (noise(i) % 254 + 1).cast("string")), ".")
     # Reserved domains, so that no surrogate is someone's address.
     end = F.substring_index(value, ".", -1)
     domain = F.concat(same_shape(F.regexp_extract(value, "@([^.]*)", 1), 100), F.lit(".example."),
                       F.when(end.isin("com", "net", "org"), end).otherwise("com"))
-    country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-]))?", 0)
     return (F.when(kind == "email", F.concat_ws("@", same_shape(F.substring_index(value, "@", 1)), domain))
-            .when(kind == "phone", F.concat(country, same_shape(F.substring(value, F.length(country) + 1, F.length(value)))))
             .when(kind == "address", octets)
-            .when(kind == "card", F.concat(card, _luhn_digit(F.regexp_replace(card, r"\D", ""))))
-            .when(kind.isin("man", "woman"), named)
+            .when(kind == "card", F.concat(card, _luhn_digit(card)))
+            .when(kind.isin("man", "woman", "family"), named)
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), same_shape(F.expr("substring(value, 5)"))))
             .otherwise(same_shape(value)))
 
@@ -126,25 +185,29 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with a surrogate for each entity in ``text``; all else stays as it is.
 
-    Mentions that differ in the case of an e-mail address are one entity. Null and empty texts and
-    texts without entities are unchanged, and so is the number of rows. ``n_chars`` is set anew where
-    there is one.
+    Null and empty texts and texts without entities are unchanged, and so is the number of rows.
+    ``n_chars`` is set anew where there is one.
     """
-    hit = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(_ANY), F.lit(False))
-    found = stage_table(documents.where(hit).select(
-        "*", F.xxhash64("text").alias("_key"), F.split("text", _ANY, -1).alias("_between"),
-        F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("_found")), "private_data")
-    mentions = (found.select("_key", "_between", F.posexplode("_found").alias("at", "mention"))
-                .withColumn("kind", kind_of(F.col("mention"), F.get("_between", "at")))
-                .select("_key", "at", "kind", F.when(F.col("kind") == "email", F.lower("mention"))
-                        .otherwise(F.col("mention")).alias("value")).distinct())
+    titled = F.col("text").rlike(rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{L}}")
+    hit = F.coalesce(F.col("text").rlike(_HINT) & (titled | F.col("text").rlike(_ANY)), F.lit(False))
+    found = documents.where(hit).select("*", F.xxhash64("text").alias("_key"),
+                                        people_in(F.when(titled, F.col("text")).otherwise("")).alias("_people"))
+    found = stage_table(found.withColumn("_pattern", _pattern(F.col("_people"))).select(
+        "*", F.split("text", F.col("_pattern"), -1).alias("_between"),
+        F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)).alias("_found")).drop("_pattern"), "private_data")
+    mentions = (found.select("_key", "_between", "_people", F.posexplode("_found").alias("at", "mention"))
+                .withColumn("kind", kind_of(F.col("mention"), F.get("_between", "at"), F.col("_people")))
+                .select("_key", "at", "kind", "mention", entity_of(F.col("kind"), F.col("mention")).alias("value")).distinct())
     mentions = stage_table(mentions, "private_data")
-    given = assign_surrogates(mentions.select("kind", "value"), key)
-    per_text = (mentions.join(given, ["kind", "value"]).groupBy("_key")
+    given = assign_surrogates(mentions.where("kind != 'initial'").select("kind", "value"), key)
+    new = F.coalesce("surrogate", _first_syllable(F.col("value"), key))
+    per_text = (mentions.join(given, ["kind", "value"], "left")
+                .select("_key", "at", like_mention(F.col("kind"), F.col("mention"), new).alias("surrogate")).groupBy("_key")
                 .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new")))
     text = F.array_join(F.zip_with("_between", F.col("_new.surrogate"),
                                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = found.join(per_text, "_key").withColumn("text", text).select(*documents.columns)
+    text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
+    changed = found.join(per_text, "_key", "left").withColumn("text", text).select(*documents.columns)
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return documents.where(~hit).union(changed)
