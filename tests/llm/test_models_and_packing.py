@@ -178,6 +178,18 @@ def test_whole_names_and_later_mentions_are_replaced(spark):
     assert john.groups()[:3] == john.groups()[3:]
 
 
+def test_mentions_of_an_entity_share_a_surrogate(spark):
+    # Invented personal data.
+    texts = ["Mrs Anna Lee", "Mrs Lee", "4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111",
+             "+1 (212) 555-0100", "+12125550100", "212-555-0100"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_private_data(rows, "key").collect()}
+    digits = [re.sub(r"\D", "", got[k]) for k in range(8)]
+    assert got[0].split()[-1] == got[1].split()[-1] != "Lee"
+    assert digits[2] == digits[3] == digits[4] != "4" + "1" * 15 and digits[5] == digits[6] == "1" + digits[7] != "12125550100"
+    assert [re.sub(r"\d", "0", got[k]) for k in range(2, 8)] == [re.sub(r"\d", "0", t) for t in texts[2:]]
+
+
 def test_archives_are_read_back_through_the_index(spark):
     rows = [(k, f"http://www.site{k % 7}.example/p?{k}", f"<p>{k % 5}é</p>") for k in range(40)]
     rows += [(50, None, None), (51, "not a url", ""), (40, "http://x.example", "é" * 70000)]
