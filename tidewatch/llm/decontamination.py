@@ -1,9 +1,9 @@
 """Search for benchmark items inside documents by sized MinHash sketches.
 
 A short item lies in a document if most of its word shingles do. The least hashes of a document's
-own set say nothing about that, as the document is so much longer; the item's do. So items are parted
-by size, and each part has sketches of the length that its size calls for: of an item with q
-shingles, of which at least t must be found, the q - t + 1 least hashes can't all be missing.
+own set say nothing about that, as the document is so much longer; the item's do. So each item has a
+sketch of the length that its size calls for: of an item with q shingles, of which at least t must be
+found, the q - t + 1 least hashes can't all be missing.
 Whatever shares no hash with a sketch is no match, and documents need only shingles under the largest
 hash of any sketch. Candidates are then verified by their exact shingles.
 """
@@ -51,8 +51,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 75, si
              .withColumn("needed", F.ceil(F.col("n") * percent / F.lit(100)).cast("int")))
     items = stage_table(items, "leaks")
     sketches = stage_table(items.select(
-        "item_id", F.floor(F.log2("n")).cast("int").alias("part"),
-        F.explode(F.slice(F.sort_array("all"), 1, F.col("n") - F.col("needed") + 1)).alias("hash")), "leaks")
+        "item_id", F.explode(F.slice(F.sort_array("all"), 1, F.col("n") - F.col("needed") + 1)).alias("hash")), "leaks")
     rows, limit = sketches.agg(F.count("*"), F.max("hash")).first()
     if rows <= BROADCAST_ROWS:
         sketches = F.broadcast(sketches)
