@@ -90,7 +90,7 @@ def encode_texts(rows: DataFrame, path: str, text: str = "text", to: str = "toke
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _tokens(path, pattern)
         for batch in batches:
-            ids = [known.encode(x or "") for x in batch.to_pylist()]
+            ids = [known.encode(x.as_py() or "") for x in batch]  # holds one text at a time
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
@@ -107,7 +107,9 @@ def decode_tokens(rows: DataFrame, path: str, tokens: str = "tokens", to: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _tokens(path, pattern)
         for batch in batches:
-            yield pa.array([known.decode(x or []) for x in batch.to_pylist()], pa.binary())
+            flat, ends = batch.flatten().to_numpy(), np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
+            starts = np.append(0, ends[:-1]) if len(ends) else ends
+            yield pa.array((known.decode(flat[a:b].tolist()) for a, b in zip(starts, ends)), pa.binary(), len(ends))
 
     return rows.withColumn(to, F.arrow_udf(run, "binary")(F.col(tokens)))
 
