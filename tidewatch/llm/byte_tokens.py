@@ -109,7 +109,7 @@ def decode_tokens(rows: DataFrame, path: str, tokens: str = "tokens", to: str =
         for batch in batches:
             flat, ends = batch.flatten().to_numpy(), np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
             starts = np.append(0, ends[:-1]) if len(ends) else ends
-            yield pa.array((known.decode(flat[a:b].tolist()) for a, b in zip(starts, ends)), pa.binary(), len(ends))
+            yield pa.array([known.decode(flat[a:b].tolist()) for a, b in zip(starts, ends)], pa.binary())
 
     return rows.withColumn(to, F.arrow_udf(run, "binary")(F.col(tokens)))
 
