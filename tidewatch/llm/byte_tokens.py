@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +57,13 @@ class ByteTokens:
 
     def __init__(self, path: str, pattern: str = PATTERN):
         with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.split = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.split = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """For texts that are one match; few tasks ever need it."""
+        return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= LONG_TEXT:
@@ -92,7 +97,8 @@ def encode_texts(rows: DataFrame, path: str, text: str = "text", to: str = "toke
         for batch in batches:
             ids = [known.encode(x.as_py() or "") for x in batch]  # holds one text at a time
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
+            flat = np.concatenate([np.zeros(0, np.uint32), *ids], dtype=np.int32, casting="unsafe")
+            del ids
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     return rows.withColumn(to, F.arrow_udf(run, "array<int>")(F.col(text)))
