@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import is_json_object, parse_json
+from tidewatch.functions.alerts import alert_payload
+from tidewatch.functions.json import json_string, with_json_fields
 from tidewatch.functions.shares import pct_half_up
 from tidewatch.functions.time import is_clock_text
 from tidewatch.operators.readings import FEED_SCHEMA, OFFSET_KEY
@@ -26,10 +28,20 @@ def test_percentages_are_exact_for_large_counts(spark, n, total):
 
 @pytest.mark.parametrize("text,valid", [
     ('{"a":1}', True), (' {"a":[1]} ', True), ('{"a":1} trailing', False), ('{"a":1}}', False),
-    ('{"a":1}] x', False), ('{"a":1},{"b":2}', False), ('{"a":"}]"}', True), ("[1]", False), ("", False)])
+    ('{"a":1}] x', False), ('{"a":1},{"b":2}', False), ('{"a":"}]"}', True), ("[1]", False), ("", False), ("null", False),
+    ("{'a':1}", False), ('{"a":1,"a":2}', True), ('{"a":1,}', False)])
 def test_only_a_single_json_object_counts(spark, text, valid):
-    row = spark.createDataFrame([(text,)], "t string").select(is_json_object(parse_json(F.col("t"))))
-    assert row.first()[0] is valid
+    row = with_json_fields(spark.createDataFrame([(text,)], "t string"), "t", ["a"]).first()
+    assert (row["_obj"] is not None) is valid
+
+
+def test_the_last_of_a_repeated_key_counts(spark):
+    texts = ['{"oid":"1","oid":"2"}', '{"oid":"1","oid":2}', '{"oid":{"a":1,"a":2}}']
+    rows = with_json_fields(spark.createDataFrame([(t,) for t in texts], "t string"), "t", ["oid"])
+    assert [r[0] for r in rows.select(json_string(F.col("_obj.oid"))).collect()] == ["2", None, None]
+    payload = spark.range(1).select(alert_payload(F.lit('{"x":1,"oid":"1","x":"2"}'), F.lit(0)))
+    assert json.loads(payload.first()[0]) == {
+        "x": "2", "oid": "1", "collect_time": "1970-01-01 00:00:00", "warning_state": "event", "warning_name": "断线"}
 
 
 def test_a_clock_text_has_no_line_break(spark):

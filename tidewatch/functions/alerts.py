@@ -16,11 +16,14 @@ def alert_payload(payload: Column, t: Column, state: str = ALERT_STATE,
                   name: str = ALERT_NAME) -> Column:
     """JSON text holding every field of ``payload`` unchanged (unknown fields and the misspelled
     ``warring_*`` fields included), except ``collect_time`` set to ``t`` as
-    ``YYYY-MM-DD HH:MM:SS`` UTC, and ``warning_state``/``warning_name`` added or replaced.
+    ``YYYY-MM-DD HH:MM:SS`` UTC, and ``warning_state``/``warning_name`` added or replaced. Of a repeated
+    key the last counts.
     """
     fields = F.from_json(payload, "map<string,variant>")
     replaced = ("collect_time", "warning_state", "warning_name")
-    kept = F.map_filter(fields, lambda k, v: ~k.isin(*replaced))
+    entries = F.map_entries(fields)
+    last = lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"])
+    kept = F.map_from_entries(F.filter(entries, lambda e, i: ~e["key"].isin(*replaced) & last(e, i)))
     added = F.create_map(
         F.lit("collect_time"), utc_datetime_text(t).cast("variant"),
         F.lit("warning_state"), F.lit(state).cast("variant"),

@@ -1,91 +1,67 @@
-"""Typed access to JSON text through Spark's VARIANT type.
+"""Typed access to JSON text.
 
-``try_parse_json`` keeps the JSON token type of every field, so a quoted number stays a string and
-an integer stays distinct from a decimal. These helpers read a field only when its JSON type is the
-one asked for, and give null otherwise, entirely inside the JVM.
+A text is read once, and only the fields that are asked for are kept, each as a VARIANT: that keeps its
+JSON type, so a quoted number stays a string and an integer stays distinct from a decimal. The readers
+give a field only when its JSON type is the one asked for, and null otherwise, all inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of text"
 
 
-def _path(field: str) -> str:
-    if field.isidentifier():
-        return f"$.{field}"
-    escaped = field.replace("'", "\\'")
-    return f"$['{escaped}']"
-
-
-def parse_json(text: Column) -> Column:
-    """The text parsed into a VARIANT; null when it is not one well-formed JSON value (duplicate keys
-    included). Field readers on a non-object give null.
-
-    The parser stops after the first value, so the text is parsed as the only element of an array:
-    more text is an error or a second element. Text that closes the array itself is rare and is
-    parsed once more, as a field, which it can't close at the same place.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNull()
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & ~closes
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
-
-
-def is_json_object(parsed: Column) -> Column:
-    """True when a parsed VARIANT is a JSON object (a cast to an empty struct succeeds only for
-    objects), false for arrays, scalars and null."""
-    return F.coalesce(F.try_variant_get(parsed, "$", "struct<>").isNotNull(), F.lit(False))
-
+def with_json_fields(df: DataFrame, text: str, fields: Iterable[str], to: str = "_obj") -> DataFrame:
+    """``df`` with column ``to``, a struct of ``fields`` of the JSON object in column ``text``.
 
-def parse_json_object(text: Column) -> Column:
-    """The text parsed as a VARIANT, or null unless it is one well-formed JSON object.
+    It is null unless the text is exactly one well-formed JSON object. Absent fields are null. Of a
+    repeated key the last counts.
 
-    Parses twice when used in one expression; for wide use, parse once with ``parse_json`` into
-    a column and test it with ``is_json_object``.
+    The parser stops after the first value, so the text is read as the first of two elements of an array:
+    more text is an error or another element, and text that closes the array hides the last one.
     """
-    parsed = parse_json(text)
-    return F.when(is_json_object(parsed), parsed)
+    names = ", ".join(f"`{name}`: variant" for name in [*fields, _END])
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(f', {{"{_END}": 0}}]')), f"array<struct<{names}>>", _STRICT)
+    df = materialize(df, _parsed=parsed)
+    alone = (F.size("_parsed") == 2) & F.col("_parsed")[1][_END].isNotNull()
+    return df.withColumn(to, F.when(alone, F.col("_parsed")[0])).drop("_parsed")
 
 
-def materialize(df, **columns: Column):
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
     """Adds expensive ``columns`` through a one-row generator, so the optimizer neither re-inlines
     them into later expressions nor pushes later filters below them (which would evaluate them
     again inside the filter)."""
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def field_type(obj: Column, field: str) -> Column:
-    """Spark's name for the JSON type of one field (``STRING``, ``BIGINT``, ``DOUBLE``,
-    ``DECIMAL(p,s)``, ``BOOLEAN``, ``VOID`` for JSON null, ``OBJECT<...>``), null when absent."""
-    return F.schema_of_variant(F.variant_get(obj, _path(field), "variant"))
-
-
-def json_string(obj: Column, field: str) -> Column:
+def json_string(field: Column) -> Column:
     """The field when it is a JSON string, else null."""
-    return F.when(field_type(obj, field) == "STRING", F.variant_get(obj, _path(field), "string"))
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def json_integer(obj: Column, field: str) -> Column:
+def json_integer(field: Column) -> Column:
     """The field as BIGINT when it is a JSON integer literal, else null (quoted, decimal, null)."""
-    return F.when(field_type(obj, field).isin(*INTEGER_TYPES),
-                  F.variant_get(obj, _path(field), "bigint"))
+    return F.when(F.schema_of_variant(field).isin(*INTEGER_TYPES), field.cast("bigint"))
 
 
-def json_number(obj: Column, field: str) -> Column:
+def json_number(field: Column) -> Column:
     """The field as DOUBLE when it is any JSON number (integer, decimal or exponent form)."""
-    kind = field_type(obj, field)
+    kind = F.schema_of_variant(field)
     numeric = kind.isin("DOUBLE", "FLOAT", *INTEGER_TYPES) | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(obj, _path(field), "double"))
+    return F.when(numeric, field.cast("double"))
 
 
-def json_text(obj: Column, field: str) -> Column:
+def json_text(field: Column) -> Column:
     """Any scalar field rendered as text, the way ``->>`` reads JSON; null for JSON null."""
-    return F.try_variant_get(obj, _path(field), "string")
+    return F.try_variant_get(field, "$", "string")
 
 
-def json_double(obj: Column, field: str) -> Column:
+def json_double(field: Column) -> Column:
     """The field read as a double: numbers, and strings holding a number; else null."""
-    return F.try_variant_get(obj, _path(field), "double")
+    return F.try_variant_get(field, "$", "double")

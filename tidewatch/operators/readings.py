@@ -4,8 +4,8 @@ A feed row carries Kafka's columns ``(topic, kafka_partition, kafka_offset, kafk
 msg_value)``. Rows equal in ``(topic, kafka_partition, kafka_offset)`` are copies of one message
 (re-landed batches); a producer retry is a new offset and counts as a new message.
 
-Everything here is column expressions: the bytes are validated as UTF-8, parsed once into a
-VARIANT, and each field is typed from its JSON token type.
+Everything here is column expressions: the bytes are validated as UTF-8 and parsed once, and each
+field is typed from its JSON token type.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import (is_json_object, json_number, json_string, materialize,
-                                      parse_json)
+from tidewatch.functions.json import json_number, json_string, materialize, with_json_fields
 from tidewatch.functions.time import (clock_micros, epoch_seconds, is_clock_text,
                                       nearest_day_micros)
 
@@ -58,11 +57,10 @@ def message_fields(feed: DataFrame) -> DataFrame:
     text = utf8_text(F.col("msg_value"))
     step = feed.select(*OFFSET_KEY, "kafka_ts",
                        F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
-    step = materialize(step, _obj=parse_json(F.col("payload")))
+    step = with_json_fields(step, "payload", ["oid", "value", "collect_time"])
     obj = F.col("_obj")
-    step = materialize(step, is_object=is_json_object(obj), _oid=json_string(obj, "oid"),
-                       value=json_number(obj, "value"),
-                       _clock=json_string(obj, "collect_time")).drop("_obj")
+    step = materialize(step, is_object=obj.isNotNull(), _oid=json_string(obj["oid"]),
+                       value=json_number(obj["value"]), _clock=json_string(obj["collect_time"])).drop("_obj")
     step = step.select(
         *OFFSET_KEY, "kafka_ts", "payload", "_null", "is_object", "value",
         F.when(F.char_length("_oid") > 0, F.col("_oid")).alias("oid"),

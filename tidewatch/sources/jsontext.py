@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import (is_json_object, json_double, json_integer, json_number,
-                                      json_string, json_text, materialize, parse_json)
+from tidewatch.functions.json import (json_double, json_integer, json_number, json_string, json_text,
+                                      with_json_fields)
 
 # How each declared field is read from the JSON object.
 READERS = {
@@ -23,11 +23,10 @@ def json_table(df: DataFrame, json_col: str, schema: dict[str, str], keep: list[
     """Parse ``json_col`` as one JSON object per row and read the fields of ``schema``
     (field name to a ``READERS`` kind). Returns ``(rows, rejects)``: rows that are not a JSON
     object go to the rejects with their text."""
-    parsed = materialize(df.select(*keep, F.col(json_col).alias("_json")),
-                         _obj=parse_json(F.col("_json")))
-    parsed = parsed.withColumn("_is_obj", is_json_object(F.col("_obj")))
-    rows = parsed.where(F.col("_is_obj")).select(
-        *keep, *[READERS[kind](F.col("_obj"), name).alias(name) for name, kind in schema.items()])
-    rejects = parsed.where(~F.col("_is_obj")).select(
+    parsed = with_json_fields(df.select(*keep, F.col(json_col).alias("_json")), "_json", schema)
+    is_object = F.col("_obj").isNotNull()
+    rows = parsed.where(is_object).select(
+        *keep, *[READERS[kind](F.col("_obj")[name]).alias(name) for name, kind in schema.items()])
+    rejects = parsed.where(~is_object).select(
         *keep, F.col("_json").alias("json"), F.lit("not a JSON object").alias("reason"))
     return rows, rejects
