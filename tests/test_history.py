@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import duck, same_rows, spark_rows
 from tidewatch.plans import history as H
 from tidewatch.session import checkpoint_root
-from tidewatch.sources.history import HistoryStore, window_state, fold_log
+from tidewatch.sources.history import HistoryStore
 
 CASES = [
     (H.history_latest_scores, H.HISTORY_LATEST_SCORES_SQL),
@@ -41,33 +42,64 @@ def _log(spark, rows):
     return spark.createDataFrame(rows, "write_seq long, member string, score double")
 
 
-def test_store_replay_changes_nothing(spark):
-    store = HistoryStore(f"{checkpoint_root(spark)}/store-{uuid.uuid4().hex}")
-    rows = [(1, '{"name":"a","oid":"1","value":1.5,"collect_time":"x"}', 100.0),
-            (2, '{"name":"b","oid":"2","value":7,"collect_time":"y"}', 200.0),
-            (3, '{"name":"a","oid":"1","value":1.5,"collect_time":"x"}', 300.0)]
-    store.apply(spark, _log(spark, rows[:2]))
-    store.apply(spark, _log(spark, rows))
-    first = sorted(spark_rows(store.state(spark).select("member", "score", "writes")))
-    store.apply(spark, _log(spark, rows))
-    again = sorted(spark_rows(store.state(spark).select("member", "score", "writes")))
-    assert first == again
-    assert [r[1:] for r in first] == [(300.0, 2), (200.0, 1)]
-
-
-def test_window_bounds_are_inclusive_and_rewrites_move_members(spark):
-    rows = [(1, "m1", 10.0), (2, "m2", 20.0), (3, "m3", 21.0), (4, "m1", 30.0), (5, "m4", 15.0)]
-    got = sorted(r.member for r in window_state(_log(spark, rows), 10, 20).collect())
-    assert got == ["m2", "m4"]  # m1 moved out of the window by its rewrite at 30
-    assert fold_log(_log(spark, rows)).count() == 4
-
-
-def test_scan_reads_only_overlapping_days(spark, small_dir):
-    store = HistoryStore(f"{checkpoint_root(spark)}/store-{uuid.uuid4().hex}")
-    store.apply(spark, spark.read.parquet(f"{small_dir}/history_log.parquet"))
-    plan = store.scan(spark, H.WINDOW_START, H.WINDOW_END)._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    assert "PartitionFilters" in text and "day" in text
+def _store(spark, buckets=4):
+    return HistoryStore(f"{checkpoint_root(spark)}/store-{uuid.uuid4().hex}", buckets)
+
+
+def _state(spark, store):
+    return sorted(spark_rows(store.state(spark).select("member", "score", "last_seq", "writes")))
+
+
+def test_each_write_counts_once_in_any_order_of_batches(spark):
+    # Invented writes, some of them to the same members; write numbers lie in several blocks.
+    rows = [(k * 9_000, f"m{k * k % 7}", float(k)) for k in range(20)]
+    batches = [rows[8:14], rows[10:], rows[8:14], rows[:9], rows[3:5] * 2]  # overlapping, repeated and late
+    store = _store(spark)
+    changed = [store.apply(spark, _log(spark, batch)) for batch in batches]
+    assert changed == [True, True, False, True, False]
+    want = {}
+    for seq, member, score in rows:
+        want[member] = (score, seq, want.get(member, (0, 0, 0))[2] + 1)
+    assert _state(spark, store) == sorted((m, *w) for m, w in want.items())
+
+
+def test_only_touched_buckets_are_rewritten(spark):
+    store = _store(spark, 16)
+    store.apply(spark, _log(spark, [(k, f"m{k}", 1.0) for k in range(60)]))
+    before = set(store.state(spark).inputFiles())
+    store.apply(spark, _log(spark, [(100, "m5", 2.0)]))
+    assert len(before - set(store.state(spark).inputFiles())) == 1
+
+
+def test_a_window_reads_only_its_days(spark):
+    store, day = _store(spark, 1), 86_400
+    store.apply(spark, _log(spark, [(k, f"m{k}", k * day + 5.0) for k in range(6)]))
+    store.apply(spark, _log(spark, [(9, "m2", 4 * day + 6.0)]))  # moves to another day
+    found = store.scan(spark, 2 * day, 4 * day + 5)
+    assert sorted(r.member for r in found.collect()) == ["m3", "m4"]  # both bounds count
+    files = found.select("*", "_metadata.file_path").select("file_path").distinct().collect()
+    assert sorted(r[0].split("day=")[1][:10] for r in files) == ["1970-01-04", "1970-01-05"]
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_export_replaces_the_earlier_one(spark):
+    store, path = _store(spark), f"{checkpoint_root(spark)}/export-{uuid.uuid4().hex}"
+    for k in range(2):
+        store.apply(spark, _log(spark, [(k, f'{{"name":"n{k}"}}', k * 86_400.0), (k + 5, "no json", 1.0)]))
+        got = sorted(tuple(r)[:4] for r in H.export_state(store.state(spark), path).collect())
+    assert got == [('{"name":"n0"}', 0.0, "1970-01-01", "n0"), ('{"name":"n1"}', 86_400.0, "1970-01-02", "n1")]
+
+
+def test_jobs_read_only_new_files_and_notice_changed_ones(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    write = lambda rows, name, mode="errorifexists": _log(spark, rows).coalesce(1).write.mode(mode).parquet(f"{folder}/{name}")
+    scores = lambda: sorted(tuple(r) for r in H.history_latest_scores(spark, folder).collect())
+    write([(1, "a", 1.0), (2, "b", 2.0)], "history_log.parquet")
+    assert scores() == scores() == [("a", 1.0, 1), ("b", 2.0, 1)]
+    write([(2, "b", 2.0), (3, "a", 3.0)], "history_log.parquet", "append")
+    assert scores() == [("a", 3.0, 2), ("b", 2.0, 1)]
+    write([(1, "c", 1.0)], "history_log.parquet", "overwrite")
+    assert scores() == [("c", 1.0, 1)]
 
 
 def test_summary_of_empty_window(spark, small_dir):

@@ -6,8 +6,12 @@ import json
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import FEED_SCHEMA, readings
+from tidewatch.sources.merged import MergedTable
+from tidewatch.streaming import totals
 from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
 from tidewatch.streaming.runner import run_to_end
 
@@ -46,6 +50,37 @@ def test_alerts_are_the_same_in_any_order_and_over_a_restart(spark):
         assert _alerts(publish_alerts(alerts, f"{folder}/alerts")) == want
 
 
+def test_running_figures_count_each_message_once(spark):
+    # Invented messages of three devices in files that overlap, repeat and come late; some can't be read.
+    rows = [_row(k, k % 50, str(k % 3), partition=k % 2) for k in range(120)]
+    rows[7] = (*rows[7][:5], None)
+    source, folder = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="totals-")
+    files = [rows[40:60], rows[50:90], rows[:45], rows[40:60], *(rows[k:k + 8] for k in range(80, 120, 8))]
+    for wave in (files[:5], files[5:]):  # the second run goes on where the first stopped
+        for part in wave:
+            spark.createDataFrame(part, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        run_to_end(totals.keep_totals(stream, folder))
+    counts = {r.oid: r.n for r in totals.device_counts(folder).read(spark).collect()}
+    assert counts == {"0": 40, "1": 39, "2": 40}
+    assert tuple(totals.value_sums(folder).read(spark).first()) == (1.5 * 119, 119)
+    audit = totals.offset_audit(folder).read(spark).collect()
+    covered = [(r.kafka_partition, k) for r in audit for a, b in r.ranges for k in range(a, b)]
+    assert sorted(covered) == sorted((k % 2, k) for k in range(120)) and sum(r.messages for r in audit) == 120
+    assert len({(r.batch, r.kafka_partition) for r in audit}) == len(audit)
+
+
+def test_a_merged_table_is_the_same_after_a_replay_and_keeps_few_files(spark):
+    table = MergedTable(f"{tempfile.mkdtemp(prefix='merged-')}/t", "k long, n long",
+                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), every=3)
+    for batch in (0, 1, 2, 2, 3, 4, 5, 5, 6, 7, 8, 9):  # some run twice
+        table.add(spark.createDataFrame([(batch % 2, 1)], "k long, n long"), batch)
+        got = {r.k: r.n for r in table.read(spark).collect()}
+        assert sum(got.values()) == batch + 1
+        assert sum(r.n for r in table.read(spark, batch).collect()) == batch
+    assert len(spark.read.parquet(table.path).inputFiles()) <= 6
+
+
 def test_stream_table_reads_a_table_folder(spark, small_dir):
     from tidewatch.sources.tables import stream_table
     folder = tempfile.mkdtemp(prefix="tables-")

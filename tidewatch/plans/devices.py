@@ -19,10 +19,11 @@ from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messag
 from tidewatch.session import run_folder, stage_table
 from tidewatch.sources.parquet import write_parquet
 from tidewatch.sources.sinks import KeyedSnapshot, quarantine
-from tidewatch.sources.tables import read_table, stream_table
+from tidewatch.sources.tables import read_table, stream_table, table_files
 from tidewatch.streaming import feed as feed_streams
+from tidewatch.streaming import totals
 from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
-from tidewatch.streaming.runner import run_to_end
+from tidewatch.streaming.runner import read_new_files, run_to_end
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,22 +88,30 @@ def payload_quote_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*OFFSET_KEY, replace_many(F.col("value_text"), QUOTE_FIXES).alias("replaced")))
 
 
+def _totals(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the running figures of the feed, up to date with all its files."""
+    return read_new_files(spark, "feed_totals", table_files(tables_dir, "device_feed"),
+                          lambda folder: totals.keep_totals(_feed_stream(spark, tables_dir), folder))
+
+
 def kafka_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offsets consumed per topic partition (first, exclusive end, distinct messages), from the
-    feed read as a stream."""
-    return feed_streams.offset_ranges(_landed(spark, tables_dir, "kafka_offset_audit"))
+    """Offsets consumed per topic partition (first, exclusive end, distinct messages), from the audit
+    rows that the stream wrote for each batch."""
+    audit = totals.offset_audit(_totals(spark, tables_dir)).read(spark)
+    return audit.groupBy("topic", "kafka_partition").agg(
+        F.min(F.col("ranges")[0]["from_offset"]).alias("from_offset"),
+        F.max(F.element_at("ranges", -1)["until_offset"]).alias("until_offset"), F.sum("messages").alias("messages"))
 
 
 def running_count_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per device id since the stream started."""
-    return feed_streams.device_message_counts(_landed(spark, tables_dir, "running_count_by_device"))
+    return totals.device_counts(_totals(spark, tables_dir)).read(spark)
 
 
 def running_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum, count and mean of JSON-number values since the stream started."""
-    totals = feed_streams.value_totals(_landed(spark, tables_dir, "running_value_stats"))
-    return totals.select(F.col("value_total").alias("value_sum"), "value_count",
-                         F.try_divide("value_total", "value_count").alias("value_mean"))
+    return totals.value_sums(_totals(spark, tables_dir)).read(spark).select(
+        F.col("total").alias("value_sum"), F.col("n").alias("value_count"), F.try_divide("total", "n").alias("value_mean"))
 
 
 def _activity(spark: SparkSession, tables_dir: str, interval: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Recent-history jobs over the scored history.
 
-The history state holds each member once with the score of its latest write; a query window is a
-closed score range passed in as parameters (never read from the clock). The default window is
+The write log is followed as a stream into a lasting store, which holds each member once with the score
+of its latest write; a job applies only writes that are new since the last one. A query window is a closed
+score range passed in as parameters (never read from the clock). The default window is
 2024-03-09 22:00:00 to 2024-03-10 00:00:00 UTC.
 """
 
@@ -10,43 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.time import utc_date_text
 from tidewatch.session import run_folder
-from tidewatch.sources.history import HistoryStore, fold_log, parse_members, window_state
+from tidewatch.sources.history import MEMBER_SCHEMA, HistoryStore, parse_members
 from tidewatch.sources.jsontext import json_table
 from tidewatch.sources.parquet import write_parquet
-from tidewatch.sources.tables import read_table
-from tidewatch.sources.history import MEMBER_SCHEMA
+from tidewatch.sources.tables import read_table, stream_table, table_files
+from tidewatch.streaming.history import follow_log
+from tidewatch.streaming.runner import read_new_files
 
 WINDOW_START = 1710021600
 WINDOW_END = 1710028800
 FIELDS = ["name", "oid", "value", "collect_time"]
+LOG_SCHEMA = "write_seq bigint, member string, score double"
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "history_log")
 
 
+def _store(spark: SparkSession, tables_dir: str) -> HistoryStore:
+    """The store of the log's history, with all its writes applied."""
+    def start(folder: str):
+        log = stream_table(spark, tables_dir, "history_log", LOG_SCHEMA)
+        return follow_log(log, HistoryStore(f"{folder}/store"), f"{folder}/checkpoint")
+
+    return HistoryStore(f"{read_new_files(spark, 'history', table_files(tables_dir, 'history_log'), start)}/store")
+
+
 def window_members(spark: SparkSession, tables_dir: str, start: float = WINDOW_START,
                    end: float = WINDOW_END) -> DataFrame:
-    """Parsed members of the state whose score lies in ``[start, end]``."""
-    state = window_state(_log(spark, tables_dir), start, end)
-    return parse_members(state, keep=["member", "score"])
+    """Parsed members of the store whose score lies in ``[start, end]``, from the days of the window."""
+    return parse_members(_store(spark, tables_dir).scan(spark, start, end), keep=["member", "score"])
 
 
 def history_latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the write log into a keyed store (an idempotent upsert) and return its state."""
-    store = HistoryStore(run_folder(spark, "history_store"))
-    store.apply(spark, _log(spark, tables_dir))
-    return store.state(spark).select("member", "score", "writes")
+    """Every member with its latest score and the number of its writes."""
+    return _store(spark, tables_dir).state(spark).select("member", "score", "writes")
 
 
-def history_window_scan(spark: SparkSession, tables_dir: str, start: float = WINDOW_START,
-                        end: float = WINDOW_END) -> DataFrame:
-    """Window members read from the day-partitioned store, touching only overlapping days."""
-    store = HistoryStore(run_folder(spark, "history_store"))
-    store.apply(spark, _log(spark, tables_dir))
-    return parse_members(store.scan(spark, start, end), keep=["member", "score"])
+def history_window_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of the window, with their parsed fields."""
+    return window_members(spark, tables_dir)
 
 
 def history_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,12 +149,13 @@ def history_value_between(spark: SparkSession, tables_dir: str, low: float = 1,
 
 def history_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed state written as Parquet partitioned by day; a rerun overwrites it."""
-    state = fold_log(_log(spark, tables_dir))
-    parsed = parse_members(state, keep=["member", "score"]).withColumn(
-        "day", utc_date_text(F.col("score")))
-    path = f"{run_folder(spark, 'history_export')}/history"
-    write_parquet(parsed, path, by=("day",), mode="overwrite")
-    back = spark.read.parquet(path)
+    return export_state(_store(spark, tables_dir).state(spark), f"{run_folder(spark, 'history_export')}/history")
+
+
+def export_state(state: DataFrame, path: str) -> DataFrame:
+    """Write the parsed members of ``state`` to ``path``, in place of an earlier export, and read them back."""
+    write_parquet(parse_members(state, keep=["member", "score", "day"]), path, by=("day",), mode="overwrite")
+    back = state.sparkSession.read.parquet(path)
     return back.select("member", "score", F.col("day").cast("string").alias("day"), *FIELDS)
 
 

@@ -10,6 +10,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(tables_dir: str, name: str) -> str:
+    """A pattern for the files of a table, which may be one file or a folder."""
+    return f"{table_path(tables_dir, name)}*"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder. Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -25,4 +30,4 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{table_path(tables_dir, name)}*")
+    return reader.parquet(table_files(tables_dir, name))

@@ -67,22 +67,6 @@ def land_messages(feed: DataFrame, path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def device_message_counts(feed: DataFrame) -> DataFrame:
-    """Messages per device id (JSON objects with a non-empty string ``oid``)."""
-    fields = message_fields(distinct_messages(feed)).where(F.col("oid").isNotNull())
-    return fields.groupBy("oid").agg(F.count(F.lit(1)).alias("n"))
-
-
-def value_totals(feed: DataFrame) -> DataFrame:
-    """Sum and count of JSON-number values; the mean is derived when reading.
-
-    Whole parts and remainders are summed apart, so the sum of many values keeps its last digits.
-    """
-    fields = message_fields(distinct_messages(feed)).where(F.col("value").isNotNull())
-    return fields.agg((F.sum(F.rint("value")) + F.sum(F.col("value") - F.rint("value"))).alias("value_total"),
-                      F.count(F.lit(1)).alias("value_count"))
-
-
 def windowed_message_counts(feed: DataFrame, seconds: int = 5) -> DataFrame:
     """Identical (key, value) messages per window of broker time."""
     decoded = decode_messages(distinct_messages(feed))

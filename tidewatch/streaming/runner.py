@@ -8,10 +8,15 @@ resumes where it left off, neither losing nor double counting input.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewatch.session import checkpoint_root
+from tidewatch.sources.parquet import read_if_written
 from tidewatch.sources.sinks import write_batch
 
 
@@ -59,6 +64,35 @@ def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return batches.groupBy(*key).agg(best).select(*key, "_row.*")
 
 
+def read_new_files(spark: SparkSession, job: str, path: str, start: Callable[[str], StreamingQuery]) -> str:
+    """Bring the results of ``job`` up to date with the files at ``path``, and return their folder.
+
+    ``start`` begins a stream over these files that keeps its results and its checkpoint in the folder
+    that it is given. This is the same folder in every call for this job and path, so a call reads only
+    files that earlier ones haven't, and none if there is nothing new. Files must not change: if one that
+    was read has another size or time, or is gone, all are read anew into a new folder. One call at a
+    time may run for a job and path.
+    """
+    root = f"{checkpoint_root(spark)}/{job}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    columns = "path string, length long, modificationTime timestamp"
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    mark = str(tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+    runs = read_if_written(spark, f"{root}/runs", "number int, folder string, mark string")
+    last = runs.agg(F.max_by(F.struct(*runs.columns), "number")).first()[0]
+    if last and last["mark"] == mark:
+        return f"{root}/{last['folder']}"
+    number = last["number"] + 1 if last else 1
+    if last and spark.read.schema(columns).parquet(f"{root}/files/{last['number']}").join(
+            files, files.columns, "left_anti").isEmpty():
+        folder = last["folder"]
+    else:
+        folder = f"from-{number}"
+    run_to_end(start(f"{root}/{folder}"))
+    files.write.mode("overwrite").parquet(f"{root}/files/{number}")
+    spark.createDataFrame([(number, folder, mark)], runs.schema).coalesce(1).write.mode("append").parquet(f"{root}/runs")
+    return f"{root}/{folder}"
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a replay (``availableNow``) to finish, raising its error if it failed."""
     query.awaitTermination()
