@@ -21,6 +21,7 @@ CASES = [
     (D.kafka_offset_audit, D.KAFKA_OFFSET_AUDIT_SQL, None),
     (D.running_count_by_device, D.RUNNING_COUNT_BY_DEVICE_SQL, None),
     (D.running_value_stats, D.RUNNING_VALUE_STATS_SQL, None),
+    (D.device_latest_readings, D.DEVICE_LATEST_READINGS_SQL, None),
     (D.device_slot_latest, D.DEVICE_SLOT_LATEST_SQL, None),
     (D.device_gap_alerts, D.DEVICE_GAP_ALERTS_SQL, None),
     (D.device_silence_alerts, D.DEVICE_SILENCE_ALERTS_SQL, None),

@@ -50,6 +50,12 @@ def json_integer(field: Column) -> Column:
     return F.when(F.schema_of_variant(field).isin(*INTEGER_TYPES), field.cast("bigint"))
 
 
+def json_whole(field: Column) -> Column:
+    """The field as DOUBLE when it is a JSON integer literal, also one that is too large for BIGINT."""
+    kind = F.schema_of_variant(field)
+    return F.when(kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+,0\)"), field.cast("double"))
+
+
 def json_number(field: Column) -> Column:
     """The field as DOUBLE when it is any JSON number (integer, decimal or exponent form)."""
     kind = F.schema_of_variant(field)

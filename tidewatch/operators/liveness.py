@@ -169,3 +169,9 @@ def disconnect_alerts(readings: DataFrame, interval: int, threshold: int,
               .where(F.col("reason").isNotNull()))
     return alerts.select("oid", "slot", "reason", F.col("src.t").alias("t"),
                          alert_payload(F.col("src.payload"), F.col("src.t")).alias("payload"))
+
+
+def latest_alerts(alerts: DataFrame) -> DataFrame:
+    """The alert of each device's last slot."""
+    best = F.max_by(F.struct("slot", "reason", "t", "payload"), "slot").alias("a")
+    return alerts.groupBy("oid").agg(best).select("oid", "a.*")

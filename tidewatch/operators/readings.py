@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import json_number, json_string, materialize, with_json_fields
+from tidewatch.functions.json import json_number, json_string, with_json_fields
 from tidewatch.functions.time import (clock_micros, epoch_seconds, is_clock_text,
                                       nearest_day_micros)
 
@@ -47,22 +47,24 @@ def dedupe_offsets(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(OFFSET_KEY)
 
 
-def message_fields(feed: DataFrame) -> DataFrame:
+def message_fields(feed: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
     """Every feed row with its decoded fields and a rejection ``reason`` (null for a reading).
 
     Columns: the offset key, ``kafka_ts``, ``payload`` (the value text), ``is_object``, ``oid``
     (non-empty JSON string), ``value`` (JSON number as double), ``clock`` (valid
-    ``HH:MM:SS:ffffff`` text), ``event_micros``, ``t`` and ``reason``.
+    ``HH:MM:SS:ffffff`` text), ``event_micros``, ``t`` and ``reason``, and the fields named in ``texts``
+    where they are JSON strings.
     """
     text = utf8_text(F.col("msg_value"))
     step = feed.select(*OFFSET_KEY, "kafka_ts",
                        F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
-    step = with_json_fields(step, "payload", ["oid", "value", "collect_time"])
+    step = with_json_fields(step, "payload", ["oid", "value", "collect_time", *texts])
     obj = F.col("_obj")
-    step = materialize(step, is_object=obj.isNotNull(), _oid=json_string(obj["oid"]),
-                       value=json_number(obj["value"]), _clock=json_string(obj["collect_time"])).drop("_obj")
+    step = step.select("*", obj.isNotNull().alias("is_object"), json_string(obj["oid"]).alias("_oid"),
+                       json_number(obj["value"]).alias("value"), json_string(obj["collect_time"]).alias("_clock"),
+                       *[json_string(obj[name]).alias(name) for name in texts])
     step = step.select(
-        *OFFSET_KEY, "kafka_ts", "payload", "_null", "is_object", "value",
+        *OFFSET_KEY, "kafka_ts", "payload", "_null", "is_object", "value", *texts,
         F.when(F.char_length("_oid") > 0, F.col("_oid")).alias("oid"),
         F.when(is_clock_text(F.col("_clock")), F.col("_clock")).alias("clock"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import run_folder
 from tidewatch.sources.jsontext import json_table
-from tidewatch.sources.lines import plain_decimal, split_fields
+from tidewatch.sources.lines import plain_decimal, read_lines, split_fields
 from tidewatch.sources.sinks import quarantine
 from tidewatch.sources.tables import read_table
 
@@ -128,6 +128,22 @@ def books_by_rating_label(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("label", "names", F.size("names").cast("long").alias("n")))
 
 
+def book_offers(spark: SparkSession, rated_path: str, catalogue_path: str) -> DataFrame:
+    """Mean rating beside lowest price of each book that two folders of files have in common.
+
+    ``rated_path`` holds JSON Lines, ``catalogue_path`` comma-separated lines; what can't be read is left
+    out. Books are matched by their exact name. Each side has one row per name before they are joined, so
+    a name that is very common on both sides costs no more than any other.
+    """
+    rated = json_table(read_lines(spark, rated_path), "value", {"name": "string", "evaluation": "integer"}, keep=[])[0]
+    rated = rated.where("name IS NOT NULL").groupBy("name").agg(
+        F.count(F.lit(1)).alias("rated"), F.avg("evaluation").alias("mean_evaluation"))
+    offers = split_fields(read_lines(spark, catalogue_path), "value", ",", CATALOGUE_FIELDS, keep=[])[0]
+    offers = offers.groupBy("name").agg(
+        F.count(F.lit(1)).alias("offers"), F.min(plain_decimal(F.col("price"))).alias("lowest_price"))
+    return rated.join(offers, "name").select("name", "rated", "mean_evaluation", "offers", "lowest_price")
+
+
 _RATED_CTE = """
 WITH rated AS (
   SELECT row_no,

@@ -17,12 +17,14 @@ from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messag
                                           decode_readings, dedupe_offsets, message_fields,
                                           readings)
 from tidewatch.session import run_folder, stage_table
+from tidewatch.sources.merged import MergedTable
 from tidewatch.sources.parquet import write_parquet
-from tidewatch.sources.sinks import KeyedSnapshot, quarantine
+from tidewatch.sources.sinks import quarantine
 from tidewatch.sources.tables import read_table, stream_table, table_files
 from tidewatch.streaming import feed as feed_streams
 from tidewatch.streaming import totals
-from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
+from tidewatch.streaming.latest import keep_latest, latest_readings
+from tidewatch.streaming.liveness import ALERT_SCHEMA, keep_slots, kept_slots, publish_alerts
 from tidewatch.streaming.runner import read_new_files, run_to_end
 
 
@@ -114,6 +116,13 @@ def running_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("total").alias("value_sum"), F.col("n").alias("value_count"), F.try_divide("total", "n").alias("value_mean"))
 
 
+def device_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest full reading of every device, from a snapshot that the stream updates."""
+    folder = read_new_files(spark, "device_latest_readings", table_files(tables_dir, "device_feed"),
+                            lambda folder: keep_latest(_feed_stream(spark, tables_dir), folder))
+    return latest_readings(spark, folder)
+
+
 def _activity(spark: SparkSession, tables_dir: str, interval: int) -> DataFrame:
     return L.slot_activity(readings(_feed(spark, tables_dir)), interval)
 
@@ -192,9 +201,9 @@ def disconnect_alerts_redis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts (5-second slots, 3-second threshold) appended to a queue table and upserted into a
     keyed snapshot of the latest alert per device; returns the snapshot."""
     folder = run_folder(spark, "disconnect_alerts_redis")
-    snapshot = KeyedSnapshot(f"{folder}/latest", key=["oid"], order="slot")
-    snapshot.write_batch(_alerts(spark, tables_dir, folder, 5, 3), 0)
-    return snapshot.read(spark).select("oid", "slot", "reason", "t", "payload")
+    latest = MergedTable(f"{folder}/latest", ALERT_SCHEMA, L.latest_alerts)
+    latest.add(L.latest_alerts(_alerts(spark, tables_dir, folder, 5, 3)), 0)
+    return latest.read(spark)
 
 
 _FEED_CTE = """
@@ -266,6 +275,12 @@ SELECT CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) AS value_sum, CAST(cou
        CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / nullif(count(value), 0) AS value_mean
 FROM r"""
 
+DEVICE_LATEST_READINGS_SQL = _FEED_CTE + """
+SELECT oid, make_timestamp(em) AS event_ts, value, """ + ", ".join(
+    f"CASE WHEN json_type(obj, '$.{name}') = 'VARCHAR' THEN obj->>'{name}' END AS {name}"
+    for name in ("asset_id", "attr_id", "attr_name", "warring_state", "warring_name")) + """
+FROM rd QUALIFY row_number() OVER (PARTITION BY oid ORDER BY em DESC, kafka_ts, topic, kafka_partition, kafka_offset) = 1"""
+
 _SLOTS = """,
 s AS (SELECT oid, t // {interval} AS slot, max(t) AS t FROM rd GROUP BY 1, 2),
 pairs AS (SELECT coalesce(c.oid, p.oid) AS oid, coalesce(c.slot, p.slot + 1) AS slot, c.t AS cur_t, p.t AS prev_t

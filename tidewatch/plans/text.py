@@ -1,25 +1,23 @@
 """Text-feed jobs: tokens, word counts, words per line and windowed counts of a line stream.
 
-The stream jobs replay the table as a file stream with a checkpoint folder of their own and
-return the final result; ``start_*`` functions run the same queries live on a cadence.
+The stream jobs keep their counts and their checkpoint in a lasting folder: a call reads only lines that
+earlier ones haven't.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.text import char_length, space_tokens, word_pieces
-from tidewatch.session import run_folder
+from tidewatch.session import stage_table
 from tidewatch.sources.lines import write_lines
-from tidewatch.sources.tables import read_table, stream_table
-from tidewatch.streaming.runner import append_stream, read_latest, run_to_end, upsert_stream
-from tidewatch.streaming.words import (running_word_counts, sliding_word_counts,
-                                       tumbling_word_counts)
+from tidewatch.sources.tables import read_table, stream_table, table_files
+from tidewatch.streaming.runner import read_new_files
+from tidewatch.streaming.words import (close_windows, count_words, emit_windows, keep_word_counts, sliding_counts,
+                                       window_counts, word_counts)
 
 LINES_SCHEMA = "line_id bigint, arrived_at timestamp, line string"
-WATERMARK = "1 minute"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,12 +28,15 @@ def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, "text_lines", LINES_SCHEMA)
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every word, saved as a text folder ordered by count then word."""
-    counts = running_word_counts(_lines(spark, tables_dir))
-    ordered = counts.orderBy(F.col("n").desc(), F.col("word").asc())
-    write_lines(ordered.select("word", "n"), f"{run_folder(spark, 'word_count')}/counts")
-    return ordered
+def save_word_counts(lines: DataFrame, path: str) -> DataFrame:
+    """Occurrences of every word of ``lines``, the most frequent first, then by word.
+
+    They are written to ``path`` as well, as text with one word and count per line.
+    """
+    counts = stage_table(count_words(lines).select("word", "n"), "word_count")
+    counts = counts.orderBy(F.col("n").desc(), F.col("word").asc())
+    write_lines(counts, path)
+    return counts
 
 
 def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,43 +58,30 @@ def line_char_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir).select("line_id", char_length(F.col("line")).alias("n_chars"))
 
 
-def _replay(spark: SparkSession, updates: DataFrame, job: str, key: list[str]) -> DataFrame:
-    """The final counts of a finite stream, without a watermark: files come in any order of time."""
-    folder = run_folder(spark, job)
-    run_to_end(upsert_stream(updates, f"{folder}/out", f"{folder}/checkpoint"))
-    return read_latest(spark, f"{folder}/out", key)
+def _follow(spark: SparkSession, tables_dir: str, job: str, start, live: bool = False) -> str:
+    """The folder of a job on the line stream, up to date with all its files."""
+    return read_new_files(spark, job, table_files(tables_dir, "text_lines"),
+                          lambda folder: start(_line_stream(spark, tables_dir), folder), live)
 
 
 def tumbling_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 5-second window of arrival time, from the lines read as a stream."""
-    counts = tumbling_word_counts(_line_stream(spark, tables_dir), 5)
-    return _replay(spark, counts, "tumbling_word_count", ["window_start", "word"])
+    """Word counts per 5-second window of arrival time, each emitted when the window is complete."""
+    folder = _follow(spark, tables_dir, "tumbling_word_count", lambda lines, folder: emit_windows(lines, folder, 5))
+    close_windows(spark, folder, 5)
+    return window_counts(spark, folder)
 
 
 def sliding_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts over the last 6 seconds every 3 seconds, from the lines read as a stream."""
-    counts = sliding_word_counts(_line_stream(spark, tables_dir), 6, 3)
-    return _replay(spark, counts, "sliding_word_count", ["window_start", "word"])
+    """Word counts over the last 6 seconds every 3 seconds, from counts per 3 seconds."""
+    folder = _follow(spark, tables_dir, "sliding_word_count", lambda lines, folder: keep_word_counts(lines, folder, 3))
+    return sliding_counts(word_counts(folder).read(spark), 2, 3)
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts since the start of the line stream, kept in a checkpointed state."""
-    counts = running_word_counts(_line_stream(spark, tables_dir))
-    return _replay(spark, counts, "running_word_count", ["word"])
-
-
-def start_running_word_count(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
-                             every: str = "3 seconds") -> StreamingQuery:
-    """The live job: update the counts every ``every``; restart with the same ``checkpoint``
-    to resume."""
-    return upsert_stream(running_word_counts(lines), out, checkpoint, trigger=every)
-
-
-def start_tumbling_word_count(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
-                              seconds: int = 5, watermark: str = WATERMARK) -> StreamingQuery:
-    """The live job: each window is written once, when the watermark passes its end."""
-    return append_stream(tumbling_word_counts(lines, seconds, watermark), out, checkpoint,
-                         trigger=f"{seconds} seconds")
+    """Word counts since the start of the line stream, updated every 3 seconds."""
+    folder = _follow(spark, tables_dir, "running_word_count",
+                     lambda lines, folder: keep_word_counts(lines, folder, trigger="3 seconds"), live=True)
+    return word_counts(folder).read(spark).select("word", "n")
 
 
 _TOKENS_CTE = """

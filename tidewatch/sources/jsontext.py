@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import (json_double, json_integer, json_number, json_string, json_text,
+from tidewatch.functions.json import (json_double, json_integer, json_number, json_string, json_text, json_whole,
                                       with_json_fields)
 
 # How each declared field is read from the JSON object.
 READERS = {
     "string": json_string,      # JSON strings only
     "bigint": json_integer,     # JSON integer literals only
+    "integer": json_whole,      # JSON integer literals of any size, as doubles
     "double": json_number,      # any JSON number
     "text": json_text,          # any scalar, as text
     "lenient_double": json_double,  # numbers and numeric strings

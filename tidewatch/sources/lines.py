@@ -13,15 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column ``value``)."""
-    return spark.read.text(path)
+#: Ends lines that may themselves hold line breaks: a record separator and a line feed.
+RECORD_END = "\x1e\n"
 
 
-def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+def read_lines(spark: SparkSession, path: str, end: str | None = None) -> DataFrame:
+    """One row per line of the text files under ``path`` (column ``value``).
+
+    A line ends with ``end``, or else with a carriage return, a line feed, or both.
+    """
+    return spark.read.text(path, lineSep=end)
+
+
+def write_lines(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists", end: str | None = None) -> None:
     """Write the columns of each row as one text line joined by ``sep``; nulls become empty."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    df.select(F.concat_ws(sep, *cols).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat_ws(sep, *cols).alias("value")).write.mode(mode).text(path, lineSep=end)
 
 
 def split_fields(df: DataFrame, line_col: str, sep: str, names: list[str], keep: list[str],

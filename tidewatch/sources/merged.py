@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.sources.parquet import read_if_written
@@ -46,12 +46,20 @@ class MergedTable:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "merged").parquet(self.path))
         self._written.append((batch_id, merged))
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep the results of a batch; those of an earlier attempt are replaced."""
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The number of the last batch that added something."""
+        return read_if_written(spark, self.path, "batch_id long").agg(F.max("batch_id")).first()[0]
+
+    def add(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Keep the results of a batch; those of an earlier attempt are replaced.
+
+        Where ``keep`` doesn't hold, results are no longer needed, and go when they would be merged.
+        """
         spark = rows.sparkSession
         self._write(rows, batch_id, 0)
         if (batch_id + 1) % self.every == 0:
-            self._write(self.read(spark, batch_id + 1), batch_id, 1)
+            merged = self.read(spark, batch_id + 1)
+            self._write(merged if keep is None else merged.where(keep), batch_id, 1)
             self._remove_before(spark, batch_id + 1 - self.every)
 
     def _remove_before(self, spark: SparkSession, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""Sinks: quarantine tables, per-partition writers, batch-idempotent append and keyed snapshots.
+"""Sinks: quarantine tables, per-partition writers and batch-idempotent append.
 
 Streaming outputs are written from ``foreachBatch`` under a ``batch_id=N`` partition with dynamic
 partition overwrite, so a micro-batch replayed after a failure replaces its own earlier attempt and
@@ -41,27 +41,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by, "batch_id").parquet(path))
-
-
-class KeyedSnapshot:
-    """Latest row per key, kept as batch-idempotent deltas.
-
-    Each micro-batch writes its own latest row per key under ``batch_id=N``. Reading takes, per
-    key, the row with the greatest ``order`` column, later batches winning ties. Replaying a batch
-    rewrites only its own delta, so the snapshot never changes on replay.
-    """
-
-    def __init__(self, path: str, key: list[str], order: str):
-        self.path, self.key, self.order = path, key, order
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        values = [c for c in df.columns if c not in self.key]
-        best = F.max_by(F.struct(*values), F.col(self.order))
-        latest = df.groupBy(*self.key).agg(best.alias("_best")).select(*self.key, "_best.*")
-        write_batch(latest, self.path, batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        deltas = spark.read.parquet(self.path)
-        values = [c for c in deltas.columns if c not in self.key and c != "batch_id"]
-        best = F.max_by(F.struct(*values), F.struct(self.order, "batch_id"))
-        return deltas.groupBy(*self.key).agg(best.alias("_best")).select(*self.key, "_best.*")

@@ -1,10 +1,4 @@
-"""Running streaming queries into tables that survive restarts and replays.
-
-``upsert_stream`` writes every micro-batch of an ``update``-mode aggregation under its own
-``batch_id`` partition (a replayed batch replaces itself), and ``read_latest`` gives the current
-value of every key: the row of its latest batch. With the checkpoint folder kept, a stopped query
-resumes where it left off, neither losing nor double counting input.
-"""
+"""Running streams to the end of their input, in folders that outlive a call."""
 
 from __future__ import annotations
 
@@ -17,58 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.session import checkpoint_root
 from tidewatch.sources.parquet import read_if_written
-from tidewatch.sources.sinks import write_batch
 
 
 def _trigger(writer, trigger: str | None):
+    """Without ``trigger`` a stream reads what is there and ends; with one it runs on that cadence."""
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-def upsert_stream(updates: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    """Start ``updates`` in ``update`` mode, appending each batch's changed rows idempotently.
-
-    ``trigger=None`` processes what is available and stops (a replay); a duration such as
-    ``"3 seconds"`` runs on that cadence until stopped.
-    """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(each)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
-
-
-def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                  by: tuple[str, ...] = ()) -> StreamingQuery:
-    """Start ``rows`` in ``append`` mode into a Parquet file sink (exactly once through the
-    sink's own commit log); windowed aggregations emit each window once it is complete."""
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if by:
-        writer = writer.partitionBy(*by)
-    return _trigger(writer, trigger).start()
-
-
-def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The latest row of every key written by ``upsert_stream``."""
-    batches = spark.read.parquet(path)
-    values = [c for c in batches.columns if c not in key and c != "batch_id"]
-    best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    if not key:
-        return batches.agg(best).select("_row.*")
-    return batches.groupBy(*key).agg(best).select(*key, "_row.*")
-
-
-def read_new_files(spark: SparkSession, job: str, path: str, start: Callable[[str], StreamingQuery]) -> str:
+def read_new_files(spark: SparkSession, job: str, path: str, start: Callable[[str], StreamingQuery],
+                   live: bool = False) -> str:
     """Bring the results of ``job`` up to date with the files at ``path``, and return their folder.
 
     ``start`` begins a stream over these files that keeps its results and its checkpoint in the folder
-    that it is given. This is the same folder in every call for this job and path, so a call reads only
+    that it is given (see ``run_to_end`` for ``live``). This is the same folder in every call for this job and path, so a call reads only
     files that earlier ones haven't, and none if there is nothing new. Files must not change: if one that
     was read has another size or time, or is gone, all are read anew into a new folder. One call at a
     time may run for a job and path.
@@ -87,14 +44,20 @@ def read_new_files(spark: SparkSession, job: str, path: str, start: Callable[[st
         folder = last["folder"]
     else:
         folder = f"from-{number}"
-    run_to_end(start(f"{root}/{folder}"))
+    run_to_end(start(f"{root}/{folder}"), live)
     files.write.mode("overwrite").parquet(f"{root}/files/{number}")
     spark.createDataFrame([(number, folder, mark)], runs.schema).coalesce(1).write.mode("append").parquet(f"{root}/runs")
     return f"{root}/{folder}"
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a replay (``availableNow``) to finish, raising its error if it failed."""
+def run_to_end(query: StreamingQuery, live: bool = False) -> None:
+    """Wait until a stream has read its input, raising its error if it failed.
+
+    A ``live`` stream, which runs on a cadence, is stopped then.
+    """
+    if live:
+        query.processAllAvailable()
+        query.stop()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
