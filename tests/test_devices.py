@@ -9,6 +9,7 @@ import pytest
 
 from conftest import duck, same_rows, spark_rows
 from tidewatch.operators import liveness as L
+from tidewatch.operators.readings import message_fields, readings
 from tidewatch.plans import devices as D
 
 CASES = [
@@ -84,7 +85,6 @@ def test_worked_liveness_case(spark):
     # second device reporting in slot 5 so that the data ends there.
     base = datetime(2024, 3, 10, 0, 0, 0, tzinfo=timezone.utc)
     msgs = [(base.replace(second=s), _reading(f"00:00:{s:02d}:000000")) for s in (1, 3, 8, 14, 26)]
-    from tidewatch.operators.readings import readings
     rows = readings(_feed(spark, msgs))
     act = L.slot_activity(rows, 5)
     day = int(base.timestamp()) // 5
@@ -105,11 +105,10 @@ def test_midnight_and_bad_messages(spark):
             (landed, b'{"oid":1,"collect_time":"00:00:01:000000"}'),
             (landed, b'\xff\xfe{"oid":"1"}'),
             (landed, None)]
-    from tidewatch.operators.readings import decode_readings
-    good, bad = decode_readings(_feed(spark, msgs))
-    got = good.collect()
+    fields = message_fields(_feed(spark, msgs)).collect()
+    got, bad = [r for r in fields if r.reason is None], [r for r in fields if r.reason]
     assert len(got) == 1 and got[0].t == int(datetime(2024, 3, 9, 23, 59, 59,
                                                         tzinfo=timezone.utc).timestamp())
-    reasons = sorted(r.reason for r in bad.collect())
+    reasons = sorted(r.reason for r in bad)
     assert reasons == ["collect_time not HH:MM:SS:ffffff", "invalid UTF-8", "null value",
                        "oid missing, empty or not a string"]

@@ -16,7 +16,7 @@ from tidewatch.functions.time import is_clock_text
 from tidewatch.operators.readings import FEED_SCHEMA, OFFSET_KEY
 from tidewatch.plans.accounts import parse_accounts
 from tidewatch.sources.tables import read_table
-from tidewatch.streaming.feed import land_messages
+from tidewatch.streaming.feed import REJECTS, land_decoded, landed_readings
 from tidewatch.streaming.runner import run_to_end
 
 
@@ -59,13 +59,14 @@ def test_rejected_accounts_carry_no_password(spark):
 def test_messages_land_once_in_any_order_and_over_a_restart(spark, odd_dir):
     feed = read_table(spark, odd_dir, "device_feed")
     folder = tempfile.mkdtemp(prefix="landing-")
-    source, out, state = (os.path.join(folder, x) for x in ("in", "out", "state"))
+    source = os.path.join(folder, "in")
     parts = feed.withColumn("part", F.pmod(F.xxhash64("kafka_ts", F.lit(3)), F.lit(4)))
     for wave in ((0, 1), (2, 3, 0)):  # the second run gets new files and copies of old ones
         for part in wave:
             parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-        run_to_end(land_messages(stream, out, state))
-    landed = spark.read.parquet(out)
+        run_to_end(land_decoded(stream, folder))
+    rejects = spark.read.schema(REJECTS).parquet(f"{folder}/rejects")
+    landed = landed_readings(spark, folder).select(*OFFSET_KEY).union(rejects.select(*OFFSET_KEY))
     assert landed.count() == landed.select(*OFFSET_KEY).distinct().count()
     assert landed.count() == feed.select(*OFFSET_KEY).distinct().count()

@@ -12,7 +12,8 @@ from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import FEED_SCHEMA, readings
 from tidewatch.sources.merged import MergedTable
 from tidewatch.streaming import totals
-from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts
+from tidewatch.streaming.feed import MessageLog
+from tidewatch.streaming.liveness import keep_slots, kept_slots, publish_alerts, standing_alerts
 from tidewatch.streaming.runner import run_to_end
 
 BASE = datetime(2024, 3, 10, 0, 0, 0, tzinfo=timezone.utc)
@@ -46,8 +47,13 @@ def test_alerts_are_the_same_in_any_order_and_over_a_restart(spark):
     alerts = L.disconnect_alerts(kept_slots(spark, folder), 5, 3)
     assert _alerts(alerts) == want and {a[2] for a in want} == {"appeared", "gap", "silent"}
     assert spark.read.parquet(f"{folder}/rejects").count() == 1
+    # Before its last reading came, a device seemed silent; that alert is withdrawn.
+    path, early = f"{folder}/alerts", L.disconnect_alerts(kept_slots(spark, folder).where("t % 60 <> 8"), 5, 3)
+    assert _alerts(publish_alerts(early, path)) == _alerts(early) != want
+    assert 0 < publish_alerts(alerts, path).count() < len(want)
     for _ in range(2):  # publishing again adds nothing
-        assert _alerts(publish_alerts(alerts, f"{folder}/alerts")) == want
+        assert publish_alerts(alerts, path).count() == 0
+        assert _alerts(standing_alerts(spark, path)) == want
 
 
 def test_running_figures_count_each_message_once(spark):
@@ -64,7 +70,7 @@ def test_running_figures_count_each_message_once(spark):
     counts = {r.oid: r.n for r in totals.device_counts(folder).read(spark).collect()}
     assert counts == {"0": 40, "1": 39, "2": 40}
     assert tuple(totals.value_sums(folder).read(spark).first()) == (1.5 * 119, 119)
-    audit = totals.offset_audit(folder).read(spark).collect()
+    audit = MessageLog(folder).audit.read(spark).collect()
     covered = [(r.kafka_partition, k) for r in audit for a, b in r.ranges for k in range(a, b)]
     assert sorted(covered) == sorted((k % 2, k) for k in range(120)) and sum(r.messages for r in audit) == 120
     assert len({(r.batch, r.kafka_partition) for r in audit}) == len(audit)

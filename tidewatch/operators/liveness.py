@@ -130,45 +130,27 @@ def _newest_first() -> Column:
 
 
 def newest_readings(readings: DataFrame, interval: int) -> DataFrame:
-    """The whole readings that ``slot_winners`` picks; they stand for all others of their slots."""
+    """Per device and slot the newest reading, ties to the earliest ``kafka_ts``, then partition, offset and
+    topic. They stand for all others of their slots. Exact copies do not matter."""
     best = F.min_by(F.struct(*readings.columns), _newest_first())
     return (readings.groupBy("oid", floor_div(F.col("t"), interval).alias("slot"))
             .agg(best.alias("best")).select("best.*"))
 
 
-def slot_winners(readings: DataFrame, interval: int) -> DataFrame:
-    """``(oid, slot, w)``: per device and slot the newest reading ``w = (t, payload)``, ties to
-    the earliest ``kafka_ts``, then partition, offset and topic. Exact copies do not matter."""
-    slot = floor_div(F.col("t"), interval)
-    return (readings.groupBy("oid", slot.alias("slot"))
-            .agg(F.min_by(F.struct("t", "payload"), _newest_first()).alias("w")))
-
-
 def disconnect_alerts(readings: DataFrame, interval: int, threshold: int,
                       stage=None) -> DataFrame:
     """Alerts ``(oid, slot, reason, t, payload)`` with reason ``appeared``, ``gap`` or ``silent``.
 
-    ``cur`` is the newest reading of the slot (see ``slot_winners``); its payload (or ``prev``'s,
-    for a silence) becomes the alert JSON with ``collect_time`` as UTC date-time text and the
-    disconnect markers. ``stage`` (a function of a DataFrame) may materialise the per-slot
-    winners, which both the pairing and the last-slot subquery read.
+    The payload is that of the newest reading of the slot (or of the slot before, for a silence), with
+    ``collect_time`` as UTC date-time text and the disconnect markers. Alerts are found from times alone;
+    only the payloads of alerts are then looked up. ``stage`` (a function of a DataFrame) may materialise the
+    times per slot, which both the pairing and the last-slot subquery read.
     """
-    per_slot = slot_winners(readings, interval)
-    if stage is not None:
-        per_slot = stage(per_slot)
-    empty = F.lit(None).cast(per_slot.schema["w"].dataType)
-    paired = (per_slot.select("oid", F.inline(_roles(F.col("slot"), F.col("w"), empty)))
-              .groupBy("oid", "slot").agg(F.max("cur").alias("cur"), F.max("prev").alias("prev")))
-    last = per_slot.select(F.max("slot")).scalar()
-    cur, prev = F.col("cur"), F.col("prev")
-    reason = (F.when(cur.isNotNull() & prev.isNull(), F.lit("appeared"))
-              .when(cur.isNotNull() & (cur["t"] - prev["t"] > threshold), F.lit("gap"))
-              .when(cur.isNull() & prev.isNotNull() & (F.col("slot") <= last), F.lit("silent")))
-    chosen = F.when(cur.isNotNull(), cur).otherwise(prev)
-    alerts = (paired.select("oid", "slot", reason.alias("reason"), chosen.alias("src"))
-              .where(F.col("reason").isNotNull()))
-    return alerts.select("oid", "slot", "reason", F.col("src.t").alias("t"),
-                         alert_payload(F.col("src.payload"), F.col("src.t")).alias("payload"))
+    activity = slot_activity(readings, interval)
+    alerts = alert_reasons(activity if stage is None else stage(activity), threshold)
+    first = F.min_by("payload", F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic"))
+    found = alerts.join(readings, ["oid", "t"]).groupBy("oid", "slot", "reason", "t").agg(first.alias("payload"))
+    return found.select("oid", "slot", "reason", "t", alert_payload(F.col("payload"), F.col("t")).alias("payload"))
 
 
 def latest_alerts(alerts: DataFrame) -> DataFrame:

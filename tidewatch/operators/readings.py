@@ -83,14 +83,3 @@ def readings(feed: DataFrame) -> DataFrame:
     """Valid readings, copies not removed (every consumer here is insensitive to exact copies
     or removes them itself)."""
     return message_fields(feed).where(F.col("reason").isNull()).drop("reason")
-
-
-def decode_readings(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(readings, rejects)``: typed readings once per offset, and rejected messages with
-    offset and reason."""
-    fields = message_fields(feed)
-    good = dedupe_offsets(fields.where(F.col("reason").isNull())).select(
-        *OFFSET_KEY, "oid", "value", F.timestamp_micros("event_micros").alias("event_ts"), "t",
-        "kafka_ts", "payload")
-    bad = fields.where(F.col("reason").isNotNull()).select(*OFFSET_KEY, "kafka_ts", "reason")
-    return good, bad

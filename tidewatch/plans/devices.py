@@ -11,36 +11,38 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.alerts import alert_payload
 from tidewatch.functions.replace import QUOTE_FIXES, replace_many
-from tidewatch.functions.time import utc_date_text, utc_datetime_text
+from tidewatch.functions.time import utc_datetime_text
 from tidewatch.operators import liveness as L
-from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messages,
-                                          decode_readings, dedupe_offsets, message_fields,
-                                          readings)
+from tidewatch.operators.readings import (FEED_SCHEMA, OFFSET_KEY, decode_messages, dedupe_offsets,
+                                          message_fields, readings)
 from tidewatch.session import run_folder, stage_table
 from tidewatch.sources.merged import MergedTable
-from tidewatch.sources.parquet import write_parquet
-from tidewatch.sources.sinks import quarantine
 from tidewatch.sources.tables import read_table, stream_table, table_files
 from tidewatch.streaming import feed as feed_streams
 from tidewatch.streaming import totals
 from tidewatch.streaming.latest import keep_latest, latest_readings
-from tidewatch.streaming.liveness import ALERT_SCHEMA, keep_slots, kept_slots, publish_alerts
-from tidewatch.streaming.runner import read_new_files, run_to_end
+from tidewatch.streaming.liveness import ALERT_SCHEMA, keep_slots, kept_slots, publish_alerts, standing_alerts
+from tidewatch.streaming.runner import read_new_files
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "device_feed")
 
 
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "device_feed", FEED_SCHEMA)
+
+
+def _follow(spark: SparkSession, tables_dir: str, job: str, start) -> str:
+    """The folder of a job on the feed stream, up to date with all files of the feed."""
+    return read_new_files(spark, job, table_files(tables_dir, "device_feed"),
+                          lambda folder: start(_feed_stream(spark, tables_dir), folder))
+
+
 def decode_device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings once per offset, appended to a table partitioned by UTC event date; rejected
-    messages go to quarantine with offset and reason. Returns the written readings."""
-    good, bad = decode_readings(_feed(spark, tables_dir))
-    folder = run_folder(spark, "device_readings")
-    quarantine(bad, f"{folder}/quarantine")
-    dated = good.withColumn("event_date", utc_date_text(F.col("t")))
-    write_parquet(dated, f"{folder}/readings", by=("event_date",), mode="append")
-    return spark.read.parquet(f"{folder}/readings").drop("event_date")
+    """Typed readings once per offset, landed in a table by UTC event date; rejected messages are set aside
+    with offset and reason."""
+    return feed_streams.landed_readings(spark, _follow(spark, tables_dir, "feed_landing", feed_streams.land_decoded))
 
 
 def reading_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,23 +66,10 @@ def kafka_utf8_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(*OFFSET_KEY, "key_text", "value_text", "value_valid")
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "device_feed", FEED_SCHEMA)
-
-
-def _landed(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """The feed read as a stream to its end, each message landed once."""
-    folder = run_folder(spark, job)
-    run_to_end(feed_streams.land_messages(_feed_stream(spark, tables_dir), f"{folder}/messages",
-                                          f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/messages")
-
-
-def kafka_message_counts(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
-    """Identical (key, value) messages per 5-second window of broker time, from the feed read
-    as a stream."""
-    return feed_streams.windowed_message_counts(_landed(spark, tables_dir, "kafka_message_counts"),
-                                                seconds)
+def kafka_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal (key, value) messages per 5-second window of broker time."""
+    folder = _follow(spark, tables_dir, "kafka_message_counts", feed_streams.keep_message_counts)
+    return feed_streams.message_counts(folder).read(spark)
 
 
 def payload_quote_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,15 +80,14 @@ def payload_quote_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, tables_dir: str) -> str:
-    """The folder with the running figures of the feed, up to date with all its files."""
-    return read_new_files(spark, "feed_totals", table_files(tables_dir, "device_feed"),
-                          lambda folder: totals.keep_totals(_feed_stream(spark, tables_dir), folder))
+    """The folder with the running figures of the feed."""
+    return _follow(spark, tables_dir, "feed_totals", totals.keep_totals)
 
 
 def kafka_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets consumed per topic partition (first, exclusive end, distinct messages), from the audit
     rows that the stream wrote for each batch."""
-    audit = totals.offset_audit(_totals(spark, tables_dir)).read(spark)
+    audit = feed_streams.MessageLog(_totals(spark, tables_dir)).audit.read(spark)
     return audit.groupBy("topic", "kafka_partition").agg(
         F.min(F.col("ranges")[0]["from_offset"]).alias("from_offset"),
         F.max(F.element_at("ranges", -1)["until_offset"]).alias("until_offset"), F.sum("messages").alias("messages"))
@@ -118,9 +106,7 @@ def running_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest full reading of every device, from a snapshot that the stream updates."""
-    folder = read_new_files(spark, "device_latest_readings", table_files(tables_dir, "device_feed"),
-                            lambda folder: keep_latest(_feed_stream(spark, tables_dir), folder))
-    return latest_readings(spark, folder)
+    return latest_readings(spark, _follow(spark, tables_dir, "device_latest_readings", keep_latest))
 
 
 def _activity(spark: SparkSession, tables_dir: str, interval: int) -> DataFrame:
@@ -146,24 +132,24 @@ def device_appearance_alerts(spark: SparkSession, tables_dir: str,
     return L.appearance_alerts(_activity(spark, tables_dir, interval))
 
 
-def _streamed_slots(spark: SparkSession, tables_dir: str, folder: str, interval: int) -> DataFrame:
-    """The readings that decide the slots, after the feed was read as a stream to its end."""
-    run_to_end(keep_slots(_feed_stream(spark, tables_dir), folder, interval))
-    return kept_slots(spark, folder)
+def _slots(spark: SparkSession, tables_dir: str, interval: int) -> tuple[DataFrame, str]:
+    """The readings that decide the slots, and their folder; jobs with slots of one length share it."""
+    folder = _follow(spark, tables_dir, f"slots_of_{interval}", lambda feed, folder: keep_slots(feed, folder, interval))
+    return kept_slots(spark, folder), folder
 
 
 def device_liveness_status(spark: SparkSession, tables_dir: str, interval: int = 5,
                            threshold: int = 10) -> DataFrame:
     """Status of every known device in every slot, from the feed read as a stream."""
-    slots = _streamed_slots(spark, tables_dir, run_folder(spark, "device_liveness_status"), interval)
-    return L.liveness_status(stage_table(L.slot_activity(slots, interval), "device_activity"), threshold)
+    activity = L.slot_activity(_slots(spark, tables_dir, interval)[0], interval)
+    return L.liveness_status(stage_table(activity, "device_activity"), threshold)
 
 
 def device_liveness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts (5-second slots, 3-second threshold) without payload, from the feed read as a stream;
     late readings undo those that they disprove."""
-    slots = _streamed_slots(spark, tables_dir, run_folder(spark, "device_liveness_stream"), 5)
-    return L.alert_reasons(stage_table(L.slot_activity(slots, 5), "device_activity"), 3)
+    activity = L.slot_activity(_slots(spark, tables_dir, 5)[0], 5)
+    return L.alert_reasons(stage_table(activity, "device_activity"), 3)
 
 
 def device_outage_report(spark: SparkSession, tables_dir: str, interval: int = 5) -> DataFrame:
@@ -175,26 +161,26 @@ def device_outage_report(spark: SparkSession, tables_dir: str, interval: int = 5
 
 def feed_landing_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every offset of each partition: a reading, rejected and why, or missing."""
-    folder = run_folder(spark, "feed_landing_ledger")
-    run_to_end(feed_streams.land_decoded(_feed_stream(spark, tables_dir), folder))
-    return feed_streams.landing_ledger(spark, folder)
+    return feed_streams.landing_ledger(spark, _follow(spark, tables_dir, "feed_landing", feed_streams.land_decoded))
 
 
-def _alerts(spark: SparkSession, tables_dir: str, folder: str, interval: int, threshold: int) -> DataFrame:
-    """The feed read as a stream and each of its alerts published once to a table."""
-    slots = _streamed_slots(spark, tables_dir, folder, interval)
-    alerts = L.disconnect_alerts(slots, interval, threshold, stage=lambda df: stage_table(df, "slot_winners"))
-    return publish_alerts(alerts, f"{folder}/alerts")
+def _alerts(spark: SparkSession, tables_dir: str, interval: int, threshold: int) -> DataFrame:
+    """The alerts that hold, after publishing what has changed in them."""
+    slots, folder = _slots(spark, tables_dir, interval)
+    alerts = L.disconnect_alerts(slots, interval, threshold, stage=lambda df: stage_table(df, "device_activity"))
+    path = f"{folder}/alerts_over_{threshold}"
+    publish_alerts(alerts, path)
+    return standing_alerts(spark, path)
 
 
 def disconnect_alerts_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disconnect alerts with 7-second slots and a 5-second threshold."""
-    return _alerts(spark, tables_dir, run_folder(spark, "disconnect_alerts_kafka"), 7, 5)
+    return _alerts(spark, tables_dir, 7, 5)
 
 
 def disconnect_alerts_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disconnect alerts with 5-second slots and a 3-second threshold."""
-    return _alerts(spark, tables_dir, run_folder(spark, "disconnect_alerts_fast"), 5, 3)
+    return _alerts(spark, tables_dir, 5, 3)
 
 
 def disconnect_alerts_redis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +188,7 @@ def disconnect_alerts_redis(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed snapshot of the latest alert per device; returns the snapshot."""
     folder = run_folder(spark, "disconnect_alerts_redis")
     latest = MergedTable(f"{folder}/latest", ALERT_SCHEMA, L.latest_alerts)
-    latest.add(L.latest_alerts(_alerts(spark, tables_dir, folder, 5, 3)), 0)
+    latest.add(L.latest_alerts(_alerts(spark, tables_dir, 5, 3)), 0)
     return latest.read(spark)
 
 

@@ -37,6 +37,10 @@ class MergedTable:
             return rows.where("merged = 0")
         return rows.where(((F.col("merged") == 1) & (F.col("batch_id") == last)) | (F.col("batch_id") > last))
 
+    def parts(self, spark: SparkSession) -> DataFrame:
+        """All results that ``read`` merges, as they are: for uses to which repeated keys don't matter."""
+        return self._rows(spark, None).drop("batch_id", "merged")
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The merged results of all batches, or of those before batch ``before``."""
         return self.merge(self._rows(spark, before).drop("batch_id", "merged"))

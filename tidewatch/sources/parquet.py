@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, by: tuple[str, ...] = (), mode: str = "overwrite",
@@ -35,10 +36,10 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one if nothing was written there yet. Other errors, such as
-    a store that can't be reached, are raised."""
+    """The columns of ``schema`` of the table at ``path``, or an empty table if nothing was written there
+    yet. Other errors, such as a store that can't be reached, are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,24 +1,29 @@
-"""Streaming jobs over a message feed: counts, value statistics, and offset audit.
+"""Streams over a message feed: which messages are new, landing them decoded, and counting equal ones.
 
-A feed stream has the landed table's columns; ``kafka_feed`` reads them from a Kafka topic when
-the connector is on the classpath, and ``stream_table`` replays a landed table. Copies of one
-message (same topic, partition and offset, so the same broker time) are removed with a
-watermark on the broker time, which bounds the deduplication state.
+A feed stream has the landed table's columns; ``kafka_feed`` reads them from a Kafka topic when the
+connector is on the classpath, and ``stream_table`` follows a landed table. A message is known by its topic,
+partition and offset. Its copies may come in any batch, however late, and are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewatch.functions.time import floor_div, floor_timestamp, utc_date_text
 from tidewatch.operators.readings import (BAD_JSON, BAD_TEXT, BAD_TIME, NO_DEVICE, NO_VALUE, OFFSET_KEY,
                                           decode_messages, message_fields)
+from tidewatch.sources.merged import MergedTable
+from tidewatch.sources.numbers import merge_blocks, not_in_blocks, number_blocks
+from tidewatch.sources.parquet import read_if_written
 from tidewatch.sources.sinks import write_batch
 from tidewatch.streaming.runner import _trigger
 
-DEDUPE_DELAY = "1 hour"
+PARTITION = OFFSET_KEY[:2]
+READINGS = ("topic string, kafka_partition int, kafka_offset long, oid string, value double, event_ts timestamp, t long, "
+            "kafka_ts timestamp, payload string")
+REJECTS = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, reason string"
 
 
 def kafka_feed(spark: SparkSession, brokers: str, topics: str,
@@ -31,83 +36,76 @@ def kafka_feed(spark: SparkSession, brokers: str, topics: str,
                       F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
 
 
-def distinct_messages(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per message; works on tables and streams."""
-    if feed.isStreaming:
-        return feed.withWatermark("kafka_ts", delay).dropDuplicates(OFFSET_KEY + ["kafka_ts"])
-    return feed.dropDuplicates(OFFSET_KEY)
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """``(topic, kafka_partition, messages, ranges)`` of distinct messages; ranges end before their end.
 
+    Successive offsets make a range. They are put in order in blocks of a million, so a range may be cut
+    there, and a partition with very many messages is spread over tasks.
+    """
+    nth = F.row_number().over(Window.partitionBy(*PARTITION, "block").orderBy("kafka_offset"))
+    runs = (messages.select(*OFFSET_KEY, floor_div(F.col("kafka_offset"), 1 << 20).alias("block"))
+            .withColumn("run", F.col("kafka_offset") - nth).groupBy(*PARTITION, "block", "run")
+            .agg(F.min("kafka_offset").alias("from_offset"), (F.max("kafka_offset") + 1).alias("until_offset")))
+    return runs.groupBy(*PARTITION).agg(
+        F.sum(F.col("until_offset") - F.col("from_offset")).alias("messages"),
+        F.sort_array(F.collect_list(F.struct("from_offset", "until_offset"))).alias("ranges"))
 
-def land_new(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Add the messages of a batch that earlier batches haven't landed in the table at ``path``.
 
-    Only landed files whose offsets overlap the batch's are read for that.
-    """
-    new = batch.dropDuplicates(OFFSET_KEY)
-    if batch_id:
-        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-        columns = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
-        landed = (batch.sparkSession.read.schema(columns).parquet(path)
-                  .where(F.col("kafka_offset").between(low, high) & (F.col("batch_id") < batch_id)))
-        new = new.join(landed.select(*OFFSET_KEY), OFFSET_KEY, "left_anti")
-    write_batch(new.select(*batch.columns), path, batch_id)
-
-
-def land_messages(feed: DataFrame, path: str, checkpoint: str,
-                  trigger: str | None = None) -> StreamingQuery:
-    """Keep each message of a stream once in the table at ``path``, however late its copies come.
-
-    A batch leaves out what earlier batches landed; no watermark drops rows.
-    A batch that runs again replaces its own rows.
-    """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        land_new(batch, path, batch_id)
+class MessageLog:
+    """What a stream has consumed: the set of offsets, and an audit row for each batch and partition.
 
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    An audit row has the number of messages that the batch was first to bring, and the ranges of their
+    offsets. No offset is in two rows.
+    """
 
+    def __init__(self, folder: str):
+        self.consumed = MergedTable(f"{folder}/consumed", "topic string, kafka_partition int, block long, bits binary",
+                                    lambda rows: merge_blocks(rows, PARTITION))
+        self.audit = MergedTable(f"{folder}/audit", "batch long, topic string, kafka_partition int, messages long, "
+                                 "ranges array<struct<from_offset:long,until_offset:long>>", lambda rows: rows)
 
-def windowed_message_counts(feed: DataFrame, seconds: int = 5) -> DataFrame:
-    """Identical (key, value) messages per window of broker time."""
-    decoded = decode_messages(distinct_messages(feed))
-    win = F.window("kafka_ts", f"{seconds} seconds")
-    return (decoded.groupBy(win.alias("w"), "key_text", "value_text")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), "key_text", "value_text", "n"))
+    def new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The messages of a batch that none before it had, once each and persisted; they are recorded."""
+        before = self.consumed.read(rows.sparkSession, batch_id)
+        new = not_in_blocks(rows, "kafka_offset", before, PARTITION).dropDuplicates(OFFSET_KEY).persist()
+        self.audit.add(offset_ranges(new).select(F.lit(batch_id).cast("long").alias("batch"), "*"), batch_id)
+        self.consumed.add(number_blocks(new, "kafka_offset", PARTITION), batch_id)
+        return new
 
 
-def offset_ranges(batch: DataFrame) -> DataFrame:
-    """Offsets of one micro-batch per topic partition, end exclusive."""
-    return batch.groupBy("topic", "kafka_partition").agg(
-        F.min("kafka_offset").alias("from_offset"),
-        (F.max("kafka_offset") + 1).alias("until_offset"),
-        F.count_distinct("kafka_offset").alias("messages"))
+def follow(feed: DataFrame, folder: str, each, trigger: str | None = None) -> StreamingQuery:
+    """Run ``each(batch, batch_id)`` on a stream, with its checkpoint in ``folder``."""
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
+    return _trigger(writer, trigger).start()
 
 
 def land_decoded(feed: DataFrame, folder: str, trigger: str | None = None) -> StreamingQuery:
-    """Land each message of a stream once, decoded: as a reading in ``folder/readings`` or with its
-    reason in ``folder/rejects``. Each batch's offsets go to ``folder/offsets``."""
+    """Land each message of a stream once, decoded: as a reading, by its UTC date, or as a reject with its
+    reason. A batch that runs again replaces its own rows."""
+    log = MessageLog(folder)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        fields = message_fields(batch).persist()
-        land_new(fields.where("reason IS NULL").select(*OFFSET_KEY, "kafka_ts", "oid", "t", "value", "payload"),
-                 f"{folder}/readings", batch_id)
-        land_new(fields.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"),
-                 f"{folder}/rejects", batch_id)
-        write_batch(offset_ranges(fields), f"{folder}/offsets", batch_id)
-        fields.unpersist()
+        new = log.new(message_fields(batch), batch_id)
+        good = new.where("reason IS NULL").withColumn("event_ts", F.timestamp_micros("event_micros"))
+        good = good.select(*OFFSET_KEY, "oid", "value", "event_ts", "t", "kafka_ts", "payload",
+                           utc_date_text(F.col("t")).alias("event_date"))
+        write_batch(good, f"{folder}/readings", batch_id, by=("event_date",))
+        write_batch(new.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"), f"{folder}/rejects", batch_id)
+        new.unpersist()
 
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return follow(feed, folder, each, trigger)
+
+
+def landed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that ``land_decoded`` has landed."""
+    return read_if_written(spark, f"{folder}/readings", READINGS)
 
 
 def landing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition its range of offsets and how many were read, rejected for each reason, or never
     came, from the tables of ``land_decoded``."""
-    schema = "topic string, kafka_partition int, kafka_offset long"
-    good = (spark.read.schema(schema).parquet(f"{folder}/readings")
-            .select(*OFFSET_KEY, F.lit("reading").alias("reason")))
-    bad = (spark.read.schema(schema + ", reason string").parquet(f"{folder}/rejects")
-           .select(*OFFSET_KEY, "reason"))
+    good = landed_readings(spark, folder).select(*OFFSET_KEY, F.lit("reading").alias("reason"))
+    bad = read_if_written(spark, f"{folder}/rejects", REJECTS).select(*OFFSET_KEY, "reason")
     names = {"readings": "reading", "no_value": NO_VALUE, "bad_text": BAD_TEXT, "bad_json": BAD_JSON,
              "no_device": NO_DEVICE, "bad_time": BAD_TIME}
     first, end = F.min("kafka_offset"), F.max("kafka_offset") + 1
@@ -115,3 +113,23 @@ def landing_ledger(spark: SparkSession, folder: str) -> DataFrame:
         first.alias("from_offset"), end.alias("until_offset"),
         *[F.count_if(F.col("reason") == reason).alias(name) for name, reason in names.items()],
         (end - first - F.count(F.lit(1))).alias("missing"))
+
+
+def message_counts(folder: str) -> MergedTable:
+    """Equal (key, value) messages per window of broker time, as kept by ``keep_message_counts``."""
+    keys = ["window_start", "key_text", "value_text"]
+    return MergedTable(f"{folder}/counts", "window_start timestamp, key_text string, value_text string, n long",
+                       lambda rows: rows.groupBy(*keys).agg(F.sum("n").alias("n")))
+
+
+def keep_message_counts(feed: DataFrame, folder: str, seconds: int = 5, trigger: str | None = None) -> StreamingQuery:
+    """Count equal messages of a feed stream per window of broker time."""
+    log, counts = MessageLog(folder), message_counts(folder)
+    start: Column = floor_timestamp(F.col("kafka_ts"), seconds)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = log.new(decode_messages(batch).select(*OFFSET_KEY, start.alias("window_start"), "key_text", "value_text"), batch_id)
+        counts.add(new.groupBy("window_start", "key_text", "value_text").agg(F.count("*").alias("n")), batch_id)
+        new.unpersist()
+
+    return follow(feed, folder, each, trigger)

@@ -15,54 +15,73 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.operators.liveness import newest_readings
 from tidewatch.operators.readings import OFFSET_KEY, message_fields
 from tidewatch.session import stage_table
+from tidewatch.sources.merged import MergedTable
 from tidewatch.sources.parquet import read_if_written
 from tidewatch.sources.sinks import write_batch
-from tidewatch.streaming.feed import land_new, offset_ranges
-from tidewatch.streaming.runner import _trigger
+from tidewatch.streaming.feed import MessageLog, follow
 
-SLOT_SCHEMA = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, oid string, "
-               "t long, payload string")
+SLOTS = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, oid string, "
+         "t long, payload string")
 ALERT_SCHEMA = "oid string, slot long, reason string, t long, payload string"
 
 
+def _slots(folder: str, interval: int) -> MergedTable:
+    return MergedTable(f"{folder}/slots", SLOTS, lambda rows: newest_readings(rows, interval))
+
+
 def keep_slots(feed: DataFrame, folder: str, interval: int, trigger: str | None = None) -> StreamingQuery:
-    """Keep the newest reading per device and slot of a feed stream in ``folder/slots``.
+    """Keep the newest reading per device and slot of a feed stream in ``folder``.
 
-    Messages that can't be read go to ``folder/rejects``, once each and with the reason; consumed
-    offsets go to ``folder/offsets``, for each batch. The checkpoint lies in ``folder`` as well.
+    Messages that can't be read go to ``folder/rejects``, once each and with the reason; consumed offsets
+    are audited for each batch.
     """
+    slots, log = _slots(folder, interval), MessageLog(folder)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         fields = message_fields(batch).persist()
         valid = fields.where("reason IS NULL").select(*OFFSET_KEY, "kafka_ts", "oid", "t", "payload")
-        write_batch(newest_readings(valid, interval), f"{folder}/slots", batch_id)
-        land_new(fields.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"),
-                 f"{folder}/rejects", batch_id)
-        write_batch(offset_ranges(fields), f"{folder}/offsets", batch_id)
+        slots.add(newest_readings(valid, interval), batch_id)
+        new = log.new(fields.select(*OFFSET_KEY, "kafka_ts", "reason"), batch_id)
+        write_batch(new.where("reason IS NOT NULL"), f"{folder}/rejects", batch_id)
+        new.unpersist()
         fields.unpersist()
 
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return follow(feed, folder, each, trigger)
 
 
 def kept_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The readings kept by ``keep_slots``: all that the liveness operators need. A slot that several
     batches held has a row of each."""
-    return read_if_written(spark, f"{folder}/slots", SLOT_SCHEMA)
+    return _slots(folder, 1).parts(spark)
 
 
 def publish_alerts(alerts: DataFrame, path: str, kafka: dict | None = None) -> DataFrame:
-    """Add the alerts that the table at ``path`` doesn't have yet, by device, slot and reason.
+    """Publish what has changed in ``alerts`` since the last call, and return that.
 
-    Returns the whole table. With ``kafka`` options (``kafka.bootstrap.servers`` and ``topic``) new
-    alerts are sent there first, unkeyed, as their JSON payload; a stop between the two steps sends
-    them again.
+    The table at ``path`` has all that was ever published: an alert is in it once, and again if a late
+    reading changed its reason, time or payload. An alert that no longer holds is withdrawn by a row without a
+    reason. With ``kafka`` options (``kafka.bootstrap.servers`` and ``topic``) these rows are sent there
+    first, unkeyed, as their payload; a stop between the two steps sends them again.
     """
     spark = alerts.sparkSession
-    key = ["oid", "slot", "reason"]
-    new = alerts.join(read_if_written(spark, path, ALERT_SCHEMA).select(*key), key, "left_anti")
-    new = new.select("oid", "slot", "reason", "t", "payload")
+    log = read_if_written(spark, path, f"{ALERT_SCHEMA}, revision long")
+    content = lambda rows: F.xxhash64(*[rows[c] for c in ("reason", "t", "payload")])
+    old = log.select("oid", "slot", "revision", content(log).alias("was"), F.col("reason").isNotNull().alias("stands"))
+    old = old.groupBy("oid", "slot").agg(F.max(F.struct("revision", "was", "stands")).alias("old"))
+    now = alerts.select("oid", "slot", "reason", "t", "payload", content(alerts).alias("is"))
+    changed = now.join(old, ["oid", "slot"], "full").where(
+        F.when(F.col("is").isNull(), F.col("old.stands")).otherwise(~F.col("is").eqNullSafe(F.col("old.was"))))
+    new = stage_table(changed.select("oid", "slot", "reason", "t", "payload",
+                                     (F.coalesce("old.revision", F.lit(0)) + 1).alias("revision")), "alert_changes")
     if kafka:
-        new = stage_table(new, "new_alerts")
         new.select(F.col("payload").alias("value")).write.format("kafka").options(**kafka).save()
     new.write.mode("append").parquet(path)
-    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+    return new
+
+
+def standing_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The published alerts that hold, each in its last form."""
+    log = read_if_written(spark, path, f"{ALERT_SCHEMA}, revision long")
+    revised = log.where("revision > 1").groupBy("oid", "slot").agg(F.max("revision").alias("last"))
+    return (log.join(revised, ["oid", "slot"], "left").where("reason IS NOT NULL AND revision = coalesce(last, 1)")
+            .select("oid", "slot", "reason", "t", "payload"))

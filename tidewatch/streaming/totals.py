@@ -1,43 +1,25 @@
-"""Running figures of a message feed: messages per device, sums of values, and consumed offsets.
+"""Running figures of a message feed: messages per device and sums of values.
 
-One stream keeps all of them. Each batch counts only its own messages, of which it leaves out those that
-came before: the offsets consumed so far are kept as a set. Nothing of a message but its offset and what
-was counted is stored.
+One stream keeps all of them, and audits the offsets that it consumes. Each batch counts only its own
+messages, and nothing of a message but its offset and what was counted is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions.time import floor_div
 from tidewatch.operators.readings import OFFSET_KEY, message_fields
 from tidewatch.sources.merged import MergedTable
-from tidewatch.sources.numbers import merge_blocks, not_in_blocks, number_blocks
-from tidewatch.streaming.runner import _trigger
+from tidewatch.streaming.feed import MessageLog, follow
 
-PARTITION = OFFSET_KEY[:2]
 
-
-def _exact_sum(column: str):
+def _exact_sum(column: str) -> Column:
     """Whole parts and remainders are summed apart, so the sum of many values keeps its last digits."""
     return F.sum(F.rint(column)) + F.sum(F.col(column) - F.rint(column))
 
 
-def consumed_offsets(folder: str) -> MergedTable:
-    """The set of offsets consumed so far."""
-    return MergedTable(f"{folder}/consumed", "topic string, kafka_partition int, block long, bits binary",
-                       lambda rows: merge_blocks(rows, PARTITION))
-
-
-def offset_audit(folder: str) -> MergedTable:
-    """For each batch and partition the offsets that it consumed first: their number and their ranges,
-    end exclusive. No offset is in two rows."""
-    return MergedTable(f"{folder}/audit", "batch long, topic string, kafka_partition int, messages long, "
-                       "ranges array<struct<from_offset:long,until_offset:long>>", lambda rows: rows)
-
-
 def device_counts(folder: str) -> MergedTable:
     """Messages per device."""
     return MergedTable(f"{folder}/devices", "oid string, n long",
@@ -50,38 +32,14 @@ def value_sums(folder: str) -> MergedTable:
         _exact_sum("total").alias("total"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
-    """``(topic, kafka_partition, messages, ranges)`` of distinct messages.
-
-    Successive offsets make a range. They are put in order in blocks of a million, so a range may be cut
-    there, and a partition with very many messages is spread over tasks.
-    """
-    block = floor_div(F.col("kafka_offset"), 1 << 20)
-    nth = F.row_number().over(Window.partitionBy(*PARTITION, "block").orderBy("kafka_offset"))
-    runs = (messages.select(*OFFSET_KEY, block.alias("block"))
-            .withColumn("run", F.col("kafka_offset") - nth).groupBy(*PARTITION, "block", "run")
-            .agg(F.min("kafka_offset").alias("from_offset"), (F.max("kafka_offset") + 1).alias("until_offset")))
-    return runs.groupBy(*PARTITION).agg(
-        F.sum(F.col("until_offset") - F.col("from_offset")).alias("messages"),
-        F.sort_array(F.collect_list(F.struct("from_offset", "until_offset"))).alias("ranges"))
-
-
 def keep_totals(feed: DataFrame, folder: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep the figures of a feed stream in ``folder``, where its checkpoint lies too.
-
-    A batch that runs again replaces its own results.
-    """
-    consumed, audit, devices, values = (f(folder) for f in (consumed_offsets, offset_audit, device_counts, value_sums))
+    """Keep the figures of a feed stream in ``folder``. A batch that runs again replaces its own results."""
+    log, devices, values = MessageLog(folder), device_counts(folder), value_sums(folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        messages = message_fields(batch).select(*OFFSET_KEY, "oid", "value").dropDuplicates(OFFSET_KEY)
-        before = consumed.read(batch.sparkSession, batch_id)
-        new = not_in_blocks(messages, "kafka_offset", before, PARTITION).persist()
-        audit.add(offset_ranges(new).select(F.lit(batch_id).cast("long").alias("batch"), "*"), batch_id)
+        new = log.new(message_fields(batch).select(*OFFSET_KEY, "oid", "value"), batch_id)
         devices.add(new.where("oid IS NOT NULL").groupBy("oid").agg(F.count("*").alias("n")), batch_id)
         values.add(new.where("value IS NOT NULL").agg(_exact_sum("value").alias("total"), F.count("*").alias("n")), batch_id)
-        consumed.add(number_blocks(new, "kafka_offset", PARTITION), batch_id)
         new.unpersist()
 
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
-    return _trigger(writer, trigger).start()
+    return follow(feed, folder, each, trigger)
