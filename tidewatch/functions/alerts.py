@@ -21,9 +21,11 @@ def alert_payload(payload: Column, t: Column, state: str = ALERT_STATE,
     """
     fields = F.from_json(payload, "map<string,variant>")
     replaced = ("collect_time", "warning_state", "warning_name")
-    entries = F.map_entries(fields)
+    keys, entries = F.map_keys(fields), F.map_entries(fields)
     last = lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"])
-    kept = F.map_from_entries(F.filter(entries, lambda e, i: ~e["key"].isin(*replaced) & last(e, i)))
+    once = F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(
+        F.map_from_entries(F.filter(entries, last)))
+    kept = F.map_filter(once, lambda k, v: ~k.isin(*replaced))
     added = F.create_map(
         F.lit("collect_time"), utc_datetime_text(t).cast("variant"),
         F.lit("warning_state"), F.lit(state).cast("variant"),

@@ -86,15 +86,21 @@ def alert_reasons(activity: DataFrame, threshold: int) -> DataFrame:
             .where("reason IS NOT NULL"))
 
 
-def outages(readings: DataFrame, activity: DataFrame, interval: int) -> DataFrame:
-    """Runs of slots without a reading of a known device: ``(oid, down_t, up_t, seconds)``.
+def slot_ends(readings: DataFrame, interval: int) -> DataFrame:
+    """``(oid, slot, first_t, t)``: the first and last reading time of every slot with a reading."""
+    return (readings.groupBy("oid", floor_div(F.col("t"), interval).alias("slot"))
+            .agg(F.min("t").alias("first_t"), F.max("t").alias("t")))
+
+
+def outages(ends: DataFrame, interval: int) -> DataFrame:
+    """Runs of slots without a reading of a known device: ``(oid, down_t, up_t, seconds)``, from
+    ``slot_ends``, which is read three times.
 
     Only the edges of runs are put in order, a silence and the appearance after it, so a device that
     reports all the time adds nothing to its group however many readings it has.
     """
-    firsts = (readings.groupBy("oid", floor_div(F.col("t"), interval).alias("slot"))
-              .agg(F.min("t").alias("first_t")))
-    edges = alert_reasons(activity, 0).where("reason <> 'gap'").join(firsts, ["oid", "slot"], "left")
+    edges = alert_reasons(slot_activity(ends, interval), 0).where("reason <> 'gap'")
+    edges = edges.join(ends.select("oid", "slot", "first_t"), ["oid", "slot"], "left")
     later = Window.partitionBy("oid").orderBy("slot")
     paired = edges.withColumn("up_t", F.lead("first_t").over(later)).where("reason = 'silent'")
     return paired.select("oid", F.col("t").alias("down_t"), "up_t", (F.col("up_t") - F.col("t")).alias("seconds"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.json import json_number, json_string, with_json_fields
+from tidewatch.functions.json import json_number, json_string, materialize, with_json_fields
 from tidewatch.functions.time import (clock_micros, epoch_seconds, is_clock_text,
                                       nearest_day_micros)
 
@@ -60,14 +60,11 @@ def message_fields(feed: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
                        F.col("msg_value").isNull().alias("_null"), text.alias("payload"))
     step = with_json_fields(step, "payload", ["oid", "value", "collect_time", *texts])
     obj = F.col("_obj")
-    step = step.select("*", obj.isNotNull().alias("is_object"), json_string(obj["oid"]).alias("_oid"),
-                       json_number(obj["value"]).alias("value"), json_string(obj["collect_time"]).alias("_clock"),
-                       *[json_string(obj[name]).alias(name) for name in texts])
-    step = step.select(
-        *OFFSET_KEY, "kafka_ts", "payload", "_null", "is_object", "value", *texts,
-        F.when(F.char_length("_oid") > 0, F.col("_oid")).alias("oid"),
-        F.when(is_clock_text(F.col("_clock")), F.col("_clock")).alias("clock"),
-    )
+    oid, clock = json_string(obj["oid"]), json_string(obj["collect_time"])
+    # Behind a generator again, as all that follows refers to these columns many times.
+    step = materialize(step, is_object=obj.isNotNull(), oid=F.when(F.char_length(oid) > 0, oid),
+                       value=json_number(obj["value"]), clock=F.when(is_clock_text(clock), clock),
+                       **{name: json_string(obj[name]) for name in texts}).drop("_obj")
     event = nearest_day_micros(clock_micros(F.col("clock")), F.col("kafka_ts"))
     reason = (F.when(F.col("_null"), F.lit(NO_VALUE))
               .when(F.col("payload").isNull(), F.lit(BAD_TEXT))

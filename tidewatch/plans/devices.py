@@ -155,8 +155,8 @@ def device_liveness_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_outage_report(spark: SparkSession, tables_dir: str, interval: int = 5) -> DataFrame:
     """Every run of slots in which a known device was silent: its last reading before, its first
     after and the seconds between them (both null while it is away)."""
-    activity = stage_table(_activity(spark, tables_dir, interval), "device_activity")
-    return L.outages(readings(_feed(spark, tables_dir)), activity, interval)
+    ends = L.slot_ends(readings(_feed(spark, tables_dir)), interval)
+    return L.outages(stage_table(ends, "device_slots"), interval)
 
 
 def feed_landing_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
