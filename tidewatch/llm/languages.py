@@ -9,7 +9,6 @@ its words, and each distinct word of a batch is worked out once, all words side
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.hashing import RangeHasher, mix
-from tidewatch.llm.sampling import sample_by_label
+from tidewatch.llm.sampling import collect_texts, sample_by_label
 
-#: Documents of each language that the piece probabilities are counted in, and the longest of them.
+#: Documents of each language that the piece probabilities are counted in, and their characters in all, at most.
 FIT_DOCUMENTS = 1500
-FIT_CHARS = 20_000
+FIT_CHARS = 12_000_000
 #: Bytes of a word that are scored together; longer words are cut.
 MOST_BYTES = 48
 _TABLE_BITS = 20
-_LETTER = re.compile(r"[^\W\d_]")
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -132,7 +130,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             found = [model_part for at in range(0, len(texts), 500)
                      for model_part in [model.text_scores(texts.slice(at, 500))]]
             scores = np.concatenate(found) if found else np.zeros((0, len(model.languages)))
-            known = np.array([bool(t is not None and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+            known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
             if not model.languages:
                 known[:], scores = False, np.zeros((len(texts), 1))
             share = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -152,8 +150,8 @@ def document_languages(spark, tables_dir: str) -> DataFrame:
     """Languages of all ``documents``, learned from three quarters of them."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    fit = documents.where(~held_out).where(F.col("lang").isNotNull() & (F.length("text") <= FIT_CHARS))
-    model = fit_languages(sample_by_label(fit, "lang", FIT_DOCUMENTS).select("text", "lang").toPandas(),
+    fit = documents.where(~held_out).where("lang IS NOT NULL")
+    model = fit_languages(collect_texts(sample_by_label(fit, "lang", FIT_DOCUMENTS), FIT_CHARS),
                           os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return predict_languages(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")

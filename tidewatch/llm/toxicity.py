@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.sampling import sample_by_label
+from tidewatch.llm.sampling import collect_texts, sample_by_label
 
-#: Labelled documents of each kind that the model is fitted on, and the longest of them.
+#: Labelled documents of each kind that the model is fitted on, and their characters in all, at most.
 FIT_DOCUMENTS = 2500
-FIT_CHARS = 50_000
+FIT_CHARS = 20_000_000
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _WORD = re.compile(r"\w+")
 
@@ -100,9 +100,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, learn=None) -> Toxic
     """
     learn = F.lit(True) if learn is None else learn
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = (documents.where(learn).where(F.length("text") <= FIT_CHARS).select("doc_id", "text")
-            .join(sample_by_label(known.where(learn), "toxic", FIT_DOCUMENTS), "doc_id"))
-    sample = rows.orderBy("doc_id", "text").toPandas()
+    chosen = F.broadcast(sample_by_label(known.where(learn), "toxic", FIT_DOCUMENTS))  # bounded by that number
+    sample = collect_texts(documents.where(learn).select("doc_id", "text").join(chosen, "doc_id"), FIT_CHARS)
     return fit_toxicity(list(sample["text"]), [int(x) for x in sample["toxic"]])
 
 
