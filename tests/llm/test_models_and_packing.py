@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.language_model import score_texts
 from tidewatch.llm.languages import fit_languages, predict_languages
 from tidewatch.llm.packing import pack_documents, plan_packing
-from tidewatch.llm.private_data import replace_private_data
+from tidewatch.llm.private_data import assign_surrogates, replace_private_data
 from tidewatch.llm.quality import ablations, quality_ledger
 from tidewatch.llm.toxicity import fit_toxicity, score_toxicity
 from tidewatch.llm.warc import capture_key, read_captures, write_archives, write_index
@@ -129,7 +129,7 @@ def test_languages_are_told_apart(spark):
     text = lambda lang: " ".join(pick.choice(own[lang]) for _ in range(12))
     fit = pd.DataFrame([(text(k), k) for k in own for _ in range(30)], columns=["text", "lang"])
     model = fit_languages(fit, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = [(text("de"), "de"), (text("en").upper(), "en"), (None, "und"), ("", "und"), ("12 !", "und"),
+    rows = [(text("de"), "de"), (text("en").upper(), "en"), (None, "und"), ("", "und"), ("12 ½!", "und"),
             ("the" * 5000, "en")]
     got = predict_languages(spark.createDataFrame(rows, "text string, want string"), model).collect()
     assert [r.lang_pred for r in got] == [r.want for r in got] and all(0 <= r.score <= 1 for r in got)
@@ -178,6 +178,22 @@ def test_whole_names_and_later_mentions_are_replaced(spark):
     assert john.groups()[:3] == john.groups()[3:]
 
 
+def test_surrogates_end_for_odd_values_and_long_addresses(spark):
+    # Invented: a secret without letters or digits, an address of very many parts, and a clashing column.
+    texts = ["password: ********", "at x@" + ".".join("a" * 20_000), "to me@here.org", None]
+    rows = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, _key long")
+    got = {r.doc_id: r for r in replace_private_data(rows, "key").collect()}
+    assert re.fullmatch(r"password: [a-z]{8,}", got[0].text) and got[3].text is None
+    assert not got[1].text.startswith(texts[1][:12]) and got[2].text.endswith(".example.org")
+    assert {k: r["_key"] for k, r in got.items()} == {k: k for k in range(4)}
+
+
+def test_surrogates_differ_when_a_form_has_few_values(spark):
+    values = [str(k) for k in range(10)]  # 1 to 9 can only become each other
+    found = assign_surrogates(spark.createDataFrame([("secret", v) for v in values], "kind string, value string"), "key").collect()
+    assert {r.value for r in found} == set(values) and len({r.surrogate for r in found} - set(values)) == 10
+
+
 def test_mentions_of_an_entity_share_a_surrogate(spark):
     # Invented personal data.
     texts = ["Mrs Anna Lee", "Mrs Lee", "4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111",

@@ -12,7 +12,9 @@ are in the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.session import stage_table
@@ -20,9 +22,10 @@ from tidewatch.session import stage_table
 _MALE = "Mr|Herr|Monsieur|Señor|г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|г-жа"
 _LABEL = r"(?i:password|passwd|secret|api_key|token)[\"']?\s{0,3}[=:]\s{0,3}"
-#: What each kind of entity looks like. The first that matches at a place counts.
+#: What each kind of entity looks like. The first that matches at a place counts. Groups repeat a bounded
+#: number of times, as matching goes one level deeper for each.
 KINDS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){1,30}",
     "secret": rf"(?<=[\"'])(?<={_LABEL}[\"'])[^\"'\r\n]{{6,}}(?=[\"'])|(?<=[=:\s\"'])(?<={_LABEL}[\"']?)[^\s\"',;]{{6,}}"
               r"|\bAKIA[0-9A-Z]{16}\b|\b(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
@@ -34,7 +37,7 @@ KINDS = {
 _ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 _PARTICLE = r"(?:(?:Dr|Prof)\.?|(?i:van|von|vom|zu|zur|der|den|de|la|las|los|del|di|da|dos|du|le|ten|ter|bin|ibn|al|el|y))"
 #: A part of a name, with inner capitals, hyphens and apostrophes, but without a possessive s.
-_PART = r"\p{Lu}(?:['’-](?!s\b))?[\p{L}\p{M}]+(?:['’-](?!s\b)[\p{L}\p{M}]+)*"
+_PART = r"\p{Lu}(?:['’-](?!s\b))?[\p{L}\p{M}]+(?:['’-](?!s\b)[\p{L}\p{M}]+){0,9}"
 _NAME = rf"(?:{_PARTICLE} |\p{{Lu}}(?:\. ?| )|{_PART} ){{0,30}}{_PART}"
 #: What every entity has; texts without it aren't searched.
 _HINT = rf"[@0-9]|\b(?:{_MALE}|{_FEMALE})\b|{_LABEL}|AKIA"
@@ -122,7 +125,11 @@ def _luhn_digit(digits: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """The ``attempt``-th surrogate of an entity."""
+    """The ``attempt``-th surrogate of an entity.
+
+    It has the form of the entity; after some attempts it is longer, in case a short form has no free
+    value left. What has no letter or digit gets letters.
+    """
     seed = F.concat_ws("|", F.lit(key), kind, F.lit(str(attempt)), value)
     noise = lambda n: F.pmod(F.xxhash64(F.sha2(seed, 256), n), F.lit(1 << 30))
 
@@ -151,12 +158,15 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     end = F.substring_index(value, ".", -1)
     domain = F.concat(same_shape(F.regexp_extract(value, "@([^.]*)", 1), 100), F.lit(".example."),
                       F.when(end.isin("com", "net", "org"), end).otherwise("com"))
-    return (F.when(kind == "email", F.concat_ws("@", same_shape(F.substring_index(value, "@", 1)), domain))
+    longer = max(0, attempt - 3)
+    more = F.when(kind.isin("phone", "national_id"), same_shape(F.lit("1" * longer), 500)).otherwise(same_shape(F.lit("a" * longer), 500))
+    other = F.when(value.rlike(r"[\p{L}\p{N}]"), value).otherwise(F.regexp_replace(value, "(?s).", "a"))
+    return (F.when(kind == "email", F.concat(same_shape(F.substring_index(value, "@", 1)), more, F.lit("@"), domain))
             .when(kind == "address", octets)
             .when(kind == "card", F.concat(card, _luhn_digit(card)))
             .when(kind.isin("man", "woman", "family"), named)
-            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), same_shape(F.expr("substring(value, 5)"))))
-            .otherwise(same_shape(value)))
+            .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), same_shape(F.expr("substring(value, 5)")), more))
+            .otherwise(F.concat(same_shape(other), more)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -190,11 +200,12 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     """
     titled = F.col("text").rlike(rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{L}}")
     hit = F.coalesce(F.col("text").rlike(_HINT) & (titled | F.col("text").rlike(_ANY)), F.lit(False))
-    found = documents.where(hit).select("*", F.xxhash64("text").alias("_key"),
+    # The document stands in a column of its own, beside which no name can clash.
+    found = documents.where(hit).select(F.struct(*documents.columns).alias("_row"), "text", F.xxhash64("text").alias("_key"),
                                         people_in(F.when(titled, F.col("text")).otherwise("")).alias("_people"))
     found = stage_table(found.withColumn("_pattern", _pattern(F.col("_people"))).select(
-        "*", F.split("text", F.col("_pattern"), -1).alias("_between"),
-        F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)).alias("_found")).drop("_pattern"), "private_data")
+        "_row", "_key", "_people", F.split("text", F.col("_pattern"), -1).alias("_between"),
+        F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)).alias("_found")), "private_data")
     mentions = (found.select("_key", "_between", "_people", F.posexplode("_found").alias("at", "mention"))
                 .withColumn("kind", kind_of(F.col("mention"), F.get("_between", "at"), F.col("_people")))
                 .select("_key", "at", "kind", "mention", entity_of(F.col("kind"), F.col("mention")).alias("value")).distinct())
@@ -206,14 +217,20 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
                 .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new")))
     text = F.array_join(F.zip_with("_between", F.col("_new.surrogate"),
                                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
-    changed = found.join(per_text, "_key", "left").withColumn("text", text).select(*documents.columns)
+    text = F.when(F.size("_found") > 0, text).otherwise(F.col("_row.text"))
+    changed = found.join(per_text, "_key", "left").select(
+        *[text.alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns])
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return documents.where(~hit).union(changed)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key in ``spark.tidewatch.surrogateKey``; a new one for each call if none is set, as anyone who
+    knows the key can tell which surrogate an entity has."""
+    return spark.conf.get("spark.tidewatch.surrogateKey", None) or secrets.token_hex(16)
+
+
 def documents_without_private_data(spark, tables_dir: str) -> DataFrame:
     """All ``documents`` with surrogates for personal data and secrets."""
-    key = spark.conf.get("spark.tidewatch.surrogateKey", "tidewatch")
-    return replace_private_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)
+    return replace_private_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), surrogate_key(spark))
