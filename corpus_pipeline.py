@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.llm.decontamination import remove_leaks
 from tidewatch.llm.jaccard import drop_near_duplicates
 from tidewatch.llm.packing import pack_documents
-from tidewatch.llm.private_data import replace_private_data
+from tidewatch.llm.private_data import replace_private_data, surrogate_key
 from tidewatch.llm.toxicity import learn_toxicity, score_toxicity
 from tidewatch.session import stage_table
 
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets."""
-    return replace_private_data(docs, spark.conf.get("spark.tidewatch.surrogateKey", "tidewatch"))
+    return replace_private_data(docs, surrogate_key(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
