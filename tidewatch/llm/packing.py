@@ -16,20 +16,19 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.hashing import pieces
 from tidewatch.session import stage_table
 
 #: Words whose tokens a task keeps at hand.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -40,18 +39,35 @@ class WordTokens:
     ignores case and parts a word from the stop after it, these forms of a word are encoded once.
     """
 
+    #: Stands between words that are encoded together.
+    MARK = "\ue000"
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.mark = np.array(self._ids([self.MARK])[0], "<u4")
         self.folds = self._encode(["Ab."])[0] == b"".join(self._encode(["ab", "."]))
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [f.ids for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", f.ids).tobytes() for f in found]
+        """The ids of each word; many words are encoded as one text, which costs less than one by one."""
+        if any(self.MARK in w for w in words):
+            return [np.array(ids, "<u4").tobytes() for ids in self._ids(words)]
+        out, size = [], len(self.mark)
+        for ids in self._ids([f" {self.MARK} ".join(words[k:k + 256]) for k in range(0, len(words), 256)]):
+            ids = np.array(ids, "<u4")
+            at = np.flatnonzero(ids == self.mark[0])
+            for k in range(1, size):
+                at = at[ids[at + k] == self.mark[k]]
+            data, ends = ids.tobytes(), [*(4 * at).tolist(), 4 * len(ids)]
+            out += [data[a:b] for a, b in zip([0, *(e + 4 * size for e in ends)], ends)]
+        return out
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         stem = {w: (w.lower(), b"") for w in words} if self.folds else {w: (w, b"") for w in words}
         for w in words if self.folds else ():
             if w[-1:] in (b".", b",") and w[-2:-1].isalnum():  # bytes: ASCII letters and digits only
@@ -60,37 +76,58 @@ class WordTokens:
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
         self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, (a, b) in stem.items())
 
-    def ids(self, text: str) -> np.ndarray:
-        out = []
-        for data in pieces(text.encode("utf-8", "replace")):
-            words = data.split()
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known = {}
-                self._learn({w for w in words if w not in self.known})
-                out.append(b"".join(map(self.known.__getitem__, words)))
-        return np.frombuffer(b"".join(out), "<u4")
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` (as binary) in a row, and where each text's ids end.
+
+        Each different word is looked up once; the ids are then gathered by the words' numbers.
+        """
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        names = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        self.known[b""] = b""
+        self._learn([w for w in names if w not in self.known])
+        found = [self.known[w] for w in names]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat, start = np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size
+        number = coded.indices.to_numpy()
+        sizes = size[number]
+        ends = np.cumsum(sizes)
+        ids = flat[np.repeat(start[number] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        last = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+        return ids, np.append(0, ends)[last]
 
 
 _loaded: dict[str, WordTokens] = {}
 
 
+def _slices(column: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """``column`` in slices of about ``most_bytes``, or one text."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most_bytes, "right")))
+        yield at, to
+        at = to
+
+
 def _cut_pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _loaded:  # kept for the worker's next tasks
             _loaded[path] = WordTokens(path)
         tokens = _loaded[path]
         for batch in batches:
-            out = []
-            for row, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.append(tokens.ids(text or ""), np.uint32(end_id)).astype("<u4")
-                out += [(row, at // capacity, at, len(part), zlib.crc32(part.tobytes()))
-                        for at in range(0, len(ids), capacity) for part in (ids[at:at + capacity],)]
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            for low, high in _slices(batch.column(1), 8 << 20):
+                ids, ends = tokens.ids(batch.column(1)[low:high])
+                out = []
+                for row, start, end in zip(batch.column(0)[low:high].to_pylist(), [0, *ends], ends):
+                    own = np.append(ids[start:end], np.uint32(end_id)).astype("<u4")
+                    out += [(row, at // capacity, at, len(part), zlib.crc32(part.tobytes()))
+                            for at in range(0, len(own), capacity) for part in (own[at:at + capacity],)]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                      names=["doc_id", "piece", "start", "length", "ids_crc32"])
     return run
 
 
