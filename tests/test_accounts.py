@@ -51,3 +51,18 @@ def test_edge_lines(spark):
     providers = {r.line_no: r.provider for r in rows.select(
         "line_no", A.acc.email_provider(F.col("email")).alias("provider")).collect()}
     assert providers == {3: "vip", 4: None, 5: "QQ"}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_the_profile_report_holds_the_single_reports(spark, request, which):
+    tables = request.getfixturevalue(which)
+    report = A.account_profile_report(spark, tables).collect()
+    for name in ("provider_share", "username_length_buckets", "surname_share", "name_length_share", "id_length_count",
+                 "region_share", "age_counts", "gender_share", "carrier_share"):
+        want = []
+        for row in getattr(A, name)(spark, tables).drop("rank").collect():
+            values = row.asDict()
+            n, pct = values.pop("n"), values.pop("pct", None)
+            want.append((" ".join(str(v) for v in values.values() if v is not None), n, pct))
+        same_rows([(r.label or "unknown", r.n, r.pct) for r in report if r.report == name],
+                  [(label or "unknown", n, pct) for label, n, pct in want])
