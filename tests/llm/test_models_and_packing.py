@@ -19,7 +19,7 @@ from tidewatch.llm.packing import pack_documents, plan_packing
 from tidewatch.llm.private_data import assign_surrogates, replace_private_data
 from tidewatch.llm.quality import ablations, quality_ledger
 from tidewatch.llm.toxicity import fit_toxicity, score_toxicity
-from tidewatch.llm.warc import capture_key, read_captures, write_archives, write_index
+from tidewatch.llm.warc import capture_key, read_captures, resolve_revisits, write_archives, write_index
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -219,3 +219,8 @@ def test_archives_are_read_back_through_the_index(spark):
         own = last[html or ""] == i
         assert (r.page_id, r.record_type, r.payload_bytes) == (i, "response" if own else "revisit", len((html or "").encode()))
         assert r.payload == (html or "").encode() if own else r.refers_to == last[html or ""]
+    records = read_captures(spark, folder, spark.createDataFrame(keys, "capture_key string"))
+    whole = {r.page_id: (bytes(r.payload), r.payload_bytes) for r in resolve_revisits(records).collect()}
+    assert whole == {i: ((html or "").encode(), len((html or "").encode())) for i, _, html in rows}
+    alone = resolve_revisits(records.where("record_type = 'revisit'")).collect()
+    assert len(alone) == len(rows) - len(set(last.values())) and {r.payload for r in alone} == {None}

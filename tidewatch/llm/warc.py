@@ -28,6 +28,8 @@ from tidewatch.session import run_folder, stage_table
 
 #: Captures in an index block.
 BLOCK_LINES = 2000
+#: Archive bytes for a reading task: at most, and at least while there are fewer tasks than cores.
+READ_BYTES = (64 << 20, 1 << 20)
 _CAPTURES = "capture_key string, file string, offset long, length long"
 _RECORDS = ("capture_key string, page_id long, url string, record_type string, refers_to long, "
             "payload_bytes long, payload_digest string, payload binary")
@@ -126,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 def _write_blocks(folder: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _file_system(folder)
-        file, at, directory, lines, last = f"{uuid.uuid4().hex}.idx", 0, [], [], None
+        file, at, directory, lines, last, archived = f"{uuid.uuid4().hex}.idx", 0, [], [], None, 0
         out = None
 
         def close_block():
@@ -140,7 +142,7 @@ def _write_blocks(folder: str):
             for row in frame.itertuples(index=False):
                 out = out or store.open_output_stream(f"{root}/{file}", compression=None)
                 lines.append(" ".join(map(str, row)))
-                last = row[0]
+                last, archived = row[0], archived + row[3]
                 if len(lines) == BLOCK_LINES:
                     close_block()
         if out is not None:
@@ -149,8 +151,8 @@ def _write_blocks(folder: str):
             data = zlib.compress(json.dumps(directory).encode())
             out.write(data)
             out.close()
-            yield pd.DataFrame([(directory[0][0], last, file, at, len(data))],
-                               columns=["first_key", "last_key", "file", "offset", "length"])
+            yield pd.DataFrame([(directory[0][0], last, file, at, len(data), archived)],
+                               columns=["first_key", "last_key", "file", "offset", "length", "archived"])
     return run
 
 
@@ -158,7 +160,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
     """Writes the index of ``captures`` beside the archives, in files of consecutive keys."""
     ranges = captures.repartitionByRange(F.col("capture_key"), F.col("file"), F.col("offset"))
     files = ranges.sortWithinPartitions("capture_key", "file", "offset").mapInPandas(
-        _write_blocks(folder), "first_key string, last_key string, file string, offset long, length long")
+        _write_blocks(folder), "first_key string, last_key string, file string, offset long, length long, archived long")
     files.write.parquet(f"{folder}/index-files")
 
 
@@ -211,7 +213,9 @@ def _read_records(folder: str, files: list[tuple]):
                     for place in index.find(key):
                         head, http, payload = parse_record(gzip.decompress(archives.read(*place)))
                         digest = head["warc-payload-digest"].removeprefix("sha1:")
-                        if head["warc-type"] == "response":
+                        if head["warc-type"] == "revisit":
+                            payload = None
+                        else:
                             own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                             if own != digest:
                                 raise ValueError(f"{place}: the payload doesn't have its digest")
@@ -225,12 +229,35 @@ def _read_records(folder: str, files: list[tuple]):
 def read_captures(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
     """The records of all captures whose ``capture_key`` is in ``wanted``.
 
-    The keys are dealt out by range, so a task reads neighbouring blocks, each once. Keys that the
-    index doesn't have give no row. The driver sees one row for each index file.
+    The keys are dealt out by range, so a task reads neighbouring blocks, each once; there are as many
+    tasks as the size of the archives asks for. Keys that the index doesn't have give no row. A revisit
+    has no payload of its own (null), see ``resolve_revisits``. The driver sees one row for each index file.
     """
-    files = [tuple(r) for r in spark.read.parquet(f"{folder}/index-files").orderBy("first_key", "last_key").collect()]
-    keys = wanted.select("capture_key").distinct().repartitionByRange("capture_key").sortWithinPartitions("capture_key")
-    return keys.mapInPandas(_read_records(folder, files), _RECORDS)
+    rows = spark.read.parquet(f"{folder}/index-files").orderBy("first_key", "last_key").collect()
+    most, least = READ_BYTES
+    archived = sum(r.archived for r in rows)
+    tasks = archived // min(most, max(least, archived // spark.sparkContext.defaultParallelism)) + 1
+    keys = (wanted.select("capture_key").distinct().repartitionByRange(tasks, "capture_key")
+            .sortWithinPartitions("capture_key"))
+    return keys.mapInPandas(_read_records(folder, [tuple(r)[:5] for r in rows]), _RECORDS)
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """``records`` with the size and payload of each revisit taken from the response that it refers to.
+
+    The response must be among ``records`` and have the revisit's digest; a revisit without one gets null
+    for both. ``records`` may lack ``payload``, and is read three times.
+    """
+    found = [c for c in ("payload_bytes", "payload") if c in records.columns]
+    revisits, responses = (records.where(f"record_type {sign} 'revisit'") for sign in ("=", "<>"))
+    # Written first, so that the join can split a response that very many pages refer to.
+    originals = stage_table(
+        responses.join(revisits.select(F.col("refers_to").alias("page_id"), "payload_digest").distinct(),
+                       ["page_id", "payload_digest"], "left_semi")
+        .select(F.col("page_id").alias("refers_to"), "payload_digest", *found)
+        .dropDuplicates(["refers_to", "payload_digest"]), "warc")
+    resolved = revisits.drop(*found).join(originals, ["refers_to", "payload_digest"], "left")
+    return responses.unionByName(resolved.select(*records.columns))
 
 
 def archived_pages(spark, tables_dir: str) -> DataFrame:
@@ -240,4 +267,5 @@ def archived_pages(spark, tables_dir: str) -> DataFrame:
     key = F.pandas_udf(lambda url, page: pd.Series(
         [capture_key(u, None if pd.isna(p) else int(p)) for u, p in zip(url, page)]), "string")
     found = read_captures(spark, folder, pages.select(key("url", F.col("page_id").cast("long")).alias("capture_key")))
-    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return resolve_revisits(stage_table(found.drop("capture_key", "payload"), "warc")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
