@@ -115,11 +115,16 @@ def _cut_runs(length: int, width: int):
     return run
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """The runs in buckets of two and more; ``mixed`` tells whether the bucket's bytes differ."""
-    buckets = runs.groupBy("bucket").agg(
-        F.sum("copies").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").drop("n")
-    return stage_table(runs.join(buckets, "bucket"), "repeats")
+def _shared(runs: DataFrame, copies: str = "copies") -> DataFrame:
+    """The runs in buckets of two and more; ``mixed`` tells whether the bucket's bytes differ.
+
+    The buckets are written first: a join with a grouping of its own couldn't split a bucket that
+    very many runs share over several tasks.
+    """
+    buckets = stage_table(runs.groupBy("bucket").agg(
+        F.sum(F.expr(copies)).alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
+        .where("n > 1").drop("n"), "repeats")
+    return runs.join(buckets, "bucket")
 
 
 def _to_cut(found: DataFrame) -> DataFrame:
@@ -138,11 +143,12 @@ def _repeated(found: DataFrame, to_cut: DataFrame, texts: DataFrame, length: int
     parts = to_cut.select("row_id", "text", "runs").mapInArrow(
         _cut_runs(length, cuts[0]), "parent long, at long, copies long, " + _RUNS)
     if cuts[1:]:
-        finer = _shared(stage_table(parts, "repeats"))
+        finer = stage_table(_shared(stage_table(parts, "repeats")), "repeats")
         inner = _repeated(finer, texts.join(_to_cut(finer), "row_id"), texts, length, cuts[1:])
     else:  # single windows: those of a bucket are equal
         single = stage_table(parts.select("parent", "at", "windows", "copies", "bucket"), "repeats")
-        twice = single.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket")
+        twice = stage_table(single.groupBy("bucket").agg(F.sum("copies").alias("n")).where("n > 1")
+                            .select("bucket"), "repeats")
         inner = single.join(twice, "bucket").select("parent", "at", "windows")
     inner = inner.select(F.col("parent").alias("stretch"), F.col("at").alias("later"),
                          F.col("windows").alias("part"))
@@ -151,35 +157,43 @@ def _repeated(found: DataFrame, to_cut: DataFrame, texts: DataFrame, length: int
                    .select("parent", F.col("at") + F.col("later"), F.col("part"))))
 
 
-def _cut_out(length: int):
+def _merged(codes: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """The byte ranges that rows of repeated windows cover, where they overlap or touch as one."""
+    at, windows = np.divmod(np.sort(codes), length)
+    end = np.maximum.accumulate(at + windows + length - 1)
+    new = np.flatnonzero(at[1:] > end[:-1]) + 1
+    return list(zip(at[np.append(0, new)].tolist(), end[np.append(new, len(at)) - 1].tolist())) if len(at) else []
+
+
+def _cut_out(length: int, keep_bytes: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_rows(batches):
             out = []
-            for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                data, kept, end, spans = text.encode(), [], 0, 0
-                for at, stop in sorted((r["at"], r["at"] + r["windows"] + length - 1) for r in runs):
-                    if at > end or not spans:
-                        kept.append(data[end:at])
-                        spans += 1
-                    end = max(end, stop)
+            for doc_id, text, codes in zip(*batch.columns):
+                data, end = text.as_py().encode(), 0
+                spans = _merged(codes.values.to_numpy(), length) if codes.is_valid else []
+                kept = []
+                for start, stop in spans:
+                    kept.append(data[end:start])
+                    end = stop
                 rest = b"".join([*kept, data[end:]])
-                out.append((doc_id, len(data), len(data) - len(rest), spans,
-                            hashlib.sha256(rest).hexdigest(), rest))
+                out.append((doc_id.as_py(), len(data), len(data) - len(rest), len(spans),
+                            hashlib.sha256(rest).hexdigest(), rest if keep_bytes else None))
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 4 + (pa.string(), pa.binary()))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, keep_bytes: bool = True) -> DataFrame:
     """Each document without the bytes of any ``length``-byte string that also starts elsewhere.
 
     Texts are taken as UTF-8 (null: empty); a string lies within one document, overlapping ones
     count, and all are judged on the input. Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs of
     removed bytes), ``kept_sha256`` and ``kept``, the remaining bytes, which may begin or end within
-    a character (null: nothing repeats, the text stays as it is). Repeated rows are copies of each other, so all their long strings go. Texts under
-    ``length`` bytes stay as they are, an empty table gives an empty result, and other columns are
-    ignored.
+    a character (null: nothing repeats, the text stays as it is; or ``keep_bytes`` is false).
+    Repeated rows are copies of each other, so all their long strings go. Texts under ``length``
+    bytes stay as they are, an empty table gives an empty result, and other columns are ignored.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
@@ -187,7 +201,8 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                             F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce("text", F.lit("")).alias("text"))
     runs = stage_table(rows.select("row_id", "text").mapInArrow(_file_windows(length), _RUNS), "repeats")
-    found = _shared(runs.selectExpr("row_id AS parent", "first AS at", "1L AS copies", "*"))
+    found = stage_table(_shared(runs, "1L").selectExpr("row_id AS parent", "first AS at", "1L AS copies", "*"),
+                        "repeats")
     marked = (found.select("row_id").distinct().join(_to_cut(found), "row_id", "left")
               .withColumn("marked", F.lit(True)))
     texts = stage_table(rows.join(marked, "row_id", "left").select(
@@ -197,17 +212,17 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     # A row that is there twice is cut twice, which can't mislead: all its windows do repeat.
     spans = (_repeated(found, texts.where("runs IS NOT NULL"), texts.where("marked").select("row_id", "text"),
                        length, CUTS).groupBy(F.col("parent").alias("row_id"))
-             .agg(F.collect_list(F.struct("at", "windows")).alias("runs")))
-    changed = texts.where("marked").drop("runs").join(spans, "row_id", "left").select(
-        "doc_id", "text", F.coalesce("runs", F.array().cast("array<struct<at:long,windows:int>>")).alias("runs"))
+             .agg(F.collect_list(F.col("at") * length + F.col("windows")).alias("covered")))
+    changed = (texts.where("marked").select("row_id", "doc_id", "text").join(spans, "row_id", "left")
+               .select("doc_id", "text", "covered"))
     kept = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return (texts.where("marked IS NULL")
             .select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"),
                     F.lit(0).cast("long").alias("n_spans"), F.col("sha256").alias("kept_sha256"),
                     F.lit(None).cast("binary").alias("kept"))
-            .union(changed.mapInArrow(_cut_out(length), kept)))
+            .union(changed.mapInArrow(_cut_out(length, keep_bytes), kept)))
 
 
 def repeated_passages(spark, tables_dir: str) -> DataFrame:
     """What is cut from and left of every row of ``documents``."""
-    return remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"), keep_bytes=False).drop("kept")
