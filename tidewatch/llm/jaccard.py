@@ -4,9 +4,9 @@ The join looks sets up in index lists and uses relations between sets to skip wo
 
 - Equal sets are one set: its documents take over each other's links.
 - Lists are keyed by the joint minimum hashes of ``ROWS`` hash functions, ``BANDS`` times over.
-  A pair at similarity 0.75 shares 14 lists on average, and fewer than two with a probability of
-  1e-6; a passage that many documents share doesn't bring them together, as it would in lists of
-  single shingles.
+  A pair at similarity 0.75 shares 14 lists on average, and none with a probability of 6e-8; a
+  passage that many documents share doesn't bring them together, as it would in lists of single
+  shingles.
 - Each list has its members' set sizes; members whose sizes rule a link out are skipped.
 - The answer of a list's first set is computed exactly and handed on: sets linked with it belong
   together without a further comparison. Only pairs of a list that are still in different
@@ -157,7 +157,7 @@ def link_documents(documents: DataFrame, percent: int = 75, size: int = 5) -> Da
         f"abs(a.gap - b.gap) > {1 - percent / 100} + 1e-9, false) "
         f"AND ({differ}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"))
     more = _compare(open_pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-                    .groupBy("a", "b").count().where("count > 1").drop("count"), documents, size).where(linked)
+                    .distinct(), documents, size).where(linked)
     joined = connected_components(parts.select("node", "component").union(more.select("a", "b"))
                                   .toDF("u", "v"))
     return (signed.select("doc_id", "n_shingles")

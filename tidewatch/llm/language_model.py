@@ -139,7 +139,7 @@ def _estimates(frame: pd.DataFrame, block: pd.DataFrame, seen: int, kinds: int,
 
 
 def _cells(seen: int, kinds: int):
-    """Occurrences by context bucket and by estimates, to a sixteenth of a power of two."""
+    """Occurrences by context bucket and by estimates, to a quarter of a power of two."""
     def run(_, totals: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         b, _, bucket, p = _estimates(totals, block, seen, kinds, held_out=True)
         occurs = np.bincount(b.pair[b.learn], minlength=len(b.pairs))
