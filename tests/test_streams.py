@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import liveness as L
 from tidewatch.operators.readings import FEED_SCHEMA, readings
+from tidewatch.session import staged_table
 from tidewatch.sources.merged import MergedTable
 from tidewatch.streaming import totals
 from tidewatch.streaming.feed import MessageLog
@@ -76,6 +78,24 @@ def test_running_figures_count_each_message_once(spark):
     assert len({(r.batch, r.kafka_partition) for r in audit}) == len(audit)
 
 
+def test_new_messages_are_found_by_their_offsets_alone(spark):
+    # Invented messages, some of them several times in a batch or known from the batch before.
+    log = MessageLog(tempfile.mkdtemp(prefix="log-"))
+    rows = [_row(k, k, "1", partition=k % 2) for k in range(60)]
+    for batch, part, want in ((0, rows[:30] + rows[5:9] * 2, range(30)), (1, rows[20:] + rows[40:50], range(30, 60))):
+        new = log.new(spark.createDataFrame(part, FEED_SCHEMA), batch)
+        assert not new.is_cached  # texts aren't kept in memory, whatever the size of a batch
+        assert sorted(tuple(r) for r in new.select("kafka_offset", "msg_value").collect()) == [
+            (k, rows[k][5]) for k in want]
+
+
+def test_a_decoded_batch_is_a_table_only_while_it_is_used(spark):
+    with staged_table(spark.range(10), "decoded_batch") as rows:
+        files = [f.removeprefix("file://") for f in rows.inputFiles()]
+        assert rows.count() == 10 and all(os.path.exists(f) for f in files)
+    assert files and not any(os.path.exists(f) for f in files)
+
+
 def test_a_merged_table_is_the_same_after_a_replay_and_keeps_few_files(spark):
     table = MergedTable(f"{tempfile.mkdtemp(prefix='merged-')}/t", "k long, n long",
                         lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), every=3)

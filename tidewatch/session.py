@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +82,14 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_folder(spark, job)}/stage"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged_table(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``stage_table`` for the length of a ``with`` block, such as one batch of a lasting stream."""
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/stage"
+    df.write.option("compression", "zstd").parquet(path)
+    yield spark.read.parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -30,10 +30,19 @@ def merge_blocks(blocks: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return blocks.groupBy(*(keys or []), "block").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
-def not_in_blocks(rows: DataFrame, number: str, blocks: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``rows`` whose ``number`` isn't in the set of their ``keys``; ``blocks`` has a row for each block."""
+def _look_up(rows: DataFrame, number: str, blocks: DataFrame, keys: list[str] | None, found: bool) -> DataFrame:
     byte = F.substring("bits", floor_div(_bit(number), 8).cast("int") + 1, F.lit(1))
     bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(F.col(number), F.lit(8)).cast("int"))
     return (rows.withColumn("block", floor_div(F.col(number), BLOCK))
-            .join(blocks, [*(keys or []), "block"], "left")
-            .where(F.col("bits").isNull() | (bit == 0)).select(*rows.columns))
+            .join(blocks, [*(keys or []), "block"], "inner" if found else "left")
+            .where(bit == 1 if found else F.col("bits").isNull() | (bit == 0)).select(*rows.columns))
+
+
+def in_blocks(rows: DataFrame, number: str, blocks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``rows`` whose ``number`` is in the set of their ``keys``; ``blocks`` has a row for each block."""
+    return _look_up(rows, number, blocks, keys, True)
+
+
+def not_in_blocks(rows: DataFrame, number: str, blocks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``rows`` whose ``number`` isn't in the set of their ``keys``; ``blocks`` has a row for each block."""
+    return _look_up(rows, number, blocks, keys, False)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions.time import floor_div, floor_timestamp, utc_date_text
 from tidewatch.operators.readings import (BAD_JSON, BAD_TEXT, BAD_TIME, NO_DEVICE, NO_VALUE, OFFSET_KEY,
                                           decode_messages, message_fields)
+from tidewatch.session import stage_table, staged_table
 from tidewatch.sources.merged import MergedTable
-from tidewatch.sources.numbers import merge_blocks, not_in_blocks, number_blocks
+from tidewatch.sources.numbers import in_blocks, merge_blocks, not_in_blocks, number_blocks
 from tidewatch.sources.parquet import read_if_written
 from tidewatch.sources.sinks import write_batch
 from tidewatch.streaming.runner import _trigger
@@ -65,12 +66,23 @@ class MessageLog:
                                  "ranges array<struct<from_offset:long,until_offset:long>>", lambda rows: rows)
 
     def new(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The messages of a batch that none before it had, once each and persisted; they are recorded."""
+        """The messages of a batch that none before it had, once each; they are recorded.
+
+        Offsets alone are counted to find copies. The messages themselves stay where they are read, except
+        those that the batch has several times. ``rows`` are read more than once, so they should be
+        a table, or be decoded afterwards.
+        """
         before = self.consumed.read(rows.sparkSession, batch_id)
-        new = not_in_blocks(rows, "kafka_offset", before, PARTITION).dropDuplicates(OFFSET_KEY).persist()
-        self.audit.add(offset_ranges(new).select(F.lit(batch_id).cast("long").alias("batch"), "*"), batch_id)
-        self.consumed.add(number_blocks(new, "kafka_offset", PARTITION), batch_id)
-        return new
+        offsets = rows.groupBy(*OFFSET_KEY).agg(F.count("*").alias("copies"))
+        offsets = not_in_blocks(offsets, "kafka_offset", before, PARTITION).persist()
+        self.audit.add(offset_ranges(offsets).select(F.lit(batch_id).cast("long").alias("batch"), "*"), batch_id)
+        self.consumed.add(number_blocks(offsets, "kafka_offset", PARTITION), batch_id)
+        # As a table its size is known, so it is sent to the messages unless it is large.
+        repeated = stage_table(number_blocks(offsets.where("copies > 1"), "kafka_offset", PARTITION), "repeated_offsets")
+        offsets.unpersist()
+        new = not_in_blocks(rows, "kafka_offset", before, PARTITION)
+        return not_in_blocks(new, "kafka_offset", repeated, PARTITION).union(
+            in_blocks(new, "kafka_offset", repeated, PARTITION).dropDuplicates(OFFSET_KEY))
 
 
 def follow(feed: DataFrame, folder: str, each, trigger: str | None = None) -> StreamingQuery:
@@ -85,13 +97,14 @@ def land_decoded(feed: DataFrame, folder: str, trigger: str | None = None) -> St
     log = MessageLog(folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        new = log.new(message_fields(batch), batch_id)
-        good = new.where("reason IS NULL").withColumn("event_ts", F.timestamp_micros("event_micros"))
-        good = good.select(*OFFSET_KEY, "oid", "value", "event_ts", "t", "kafka_ts", "payload",
-                           utc_date_text(F.col("t")).alias("event_date"))
-        write_batch(good, f"{folder}/readings", batch_id, by=("event_date",))
-        write_batch(new.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"), f"{folder}/rejects", batch_id)
-        new.unpersist()
+        # Decoded once into a table, from which offsets are read without the texts.
+        with staged_table(message_fields(batch), "decoded_batch") as fields:
+            new = log.new(fields, batch_id)
+            good = new.where("reason IS NULL").withColumn("event_ts", F.timestamp_micros("event_micros"))
+            good = good.select(*OFFSET_KEY, "oid", "value", "event_ts", "t", "kafka_ts", "payload",
+                               utc_date_text(F.col("t")).alias("event_date"))
+            write_batch(good, f"{folder}/readings", batch_id, by=("event_date",))
+            write_batch(new.where("reason IS NOT NULL").select(*OFFSET_KEY, "kafka_ts", "reason"), f"{folder}/rejects", batch_id)
 
     return follow(feed, folder, each, trigger)
 
@@ -128,8 +141,7 @@ def keep_message_counts(feed: DataFrame, folder: str, seconds: int = 5, trigger:
     start: Column = floor_timestamp(F.col("kafka_ts"), seconds)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        new = log.new(decode_messages(batch).select(*OFFSET_KEY, start.alias("window_start"), "key_text", "value_text"), batch_id)
+        new = decode_messages(log.new(batch, batch_id)).select(start.alias("window_start"), "key_text", "value_text")
         counts.add(new.groupBy("window_start", "key_text", "value_text").agg(F.count("*").alias("n")), batch_id)
-        new.unpersist()
 
     return follow(feed, folder, each, trigger)

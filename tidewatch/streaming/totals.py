@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.operators.readings import OFFSET_KEY, message_fields
+from tidewatch.operators.readings import message_fields
 from tidewatch.sources.merged import MergedTable
 from tidewatch.streaming.feed import MessageLog, follow
 
@@ -37,7 +37,7 @@ def keep_totals(feed: DataFrame, folder: str, trigger: str | None = None) -> Str
     log, devices, values = MessageLog(folder), device_counts(folder), value_sums(folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        new = log.new(message_fields(batch).select(*OFFSET_KEY, "oid", "value"), batch_id)
+        new = message_fields(log.new(batch, batch_id)).select("oid", "value").persist()
         devices.add(new.where("oid IS NOT NULL").groupBy("oid").agg(F.count("*").alias("n")), batch_id)
         values.add(new.where("value IS NOT NULL").agg(_exact_sum("value").alias("total"), F.count("*").alias("n")), batch_id)
         new.unpersist()
