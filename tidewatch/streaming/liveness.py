@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators.liveness import newest_readings
 from tidewatch.operators.readings import OFFSET_KEY, message_fields
-from tidewatch.session import stage_table
+from tidewatch.session import stage_table, staged_table
 from tidewatch.sources.merged import MergedTable
 from tidewatch.sources.parquet import read_if_written
 from tidewatch.sources.sinks import write_batch
@@ -38,13 +38,12 @@ def keep_slots(feed: DataFrame, folder: str, interval: int, trigger: str | None
     slots, log = _slots(folder, interval), MessageLog(folder)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fields = message_fields(batch).persist()
-        valid = fields.where("reason IS NULL").select(*OFFSET_KEY, "kafka_ts", "oid", "t", "payload")
-        slots.add(newest_readings(valid, interval), batch_id)
-        new = log.new(fields.select(*OFFSET_KEY, "kafka_ts", "reason"), batch_id)
-        write_batch(new.where("reason IS NOT NULL"), f"{folder}/rejects", batch_id)
-        new.unpersist()
-        fields.unpersist()
+        # In a table, as the texts of a batch may not fit into memory, and offsets are then read without them.
+        fields = message_fields(batch).select(*OFFSET_KEY, "kafka_ts", "oid", "t", "payload", "reason")
+        with staged_table(fields, "decoded_batch") as fields:
+            slots.add(newest_readings(fields.where("reason IS NULL").drop("reason"), interval), batch_id)
+            new = log.new(fields.select(*OFFSET_KEY, "kafka_ts", "reason"), batch_id)
+            write_batch(new.where("reason IS NOT NULL"), f"{folder}/rejects", batch_id)
 
     return follow(feed, folder, each, trigger)
 
