@@ -65,13 +65,18 @@ def publish_alerts(alerts: DataFrame, path: str, kafka: dict | None = None) -> D
     spark = alerts.sparkSession
     log = read_if_written(spark, path, f"{ALERT_SCHEMA}, revision long")
     content = lambda rows: F.xxhash64(*[rows[c] for c in ("reason", "t", "payload")])
-    old = log.select("oid", "slot", "revision", content(log).alias("was"), F.col("reason").isNotNull().alias("stands"))
-    old = old.groupBy("oid", "slot").agg(F.max(F.struct("revision", "was", "stands")).alias("old"))
-    now = alerts.select("oid", "slot", "reason", "t", "payload", content(alerts).alias("is"))
-    changed = now.join(old, ["oid", "slot"], "full").where(
-        F.when(F.col("is").isNull(), F.col("old.stands")).otherwise(~F.col("is").eqNullSafe(F.col("old.was"))))
-    new = stage_table(changed.select("oid", "slot", "reason", "t", "payload",
-                                     (F.coalesce("old.revision", F.lit(0)) + 1).alias("revision")), "alert_changes")
+    now = stage_table(alerts.select("oid", "slot", "reason", "t", "payload", content(alerts).alias("is")), "alerts_now")
+    if log.isEmpty():
+        new = now.select("oid", "slot", "reason", "t", "payload", F.lit(1).cast("long").alias("revision"))
+    else:
+        old = log.select("oid", "slot", "revision", content(log).alias("was"), F.col("reason").isNotNull().alias("stands"))
+        old = old.groupBy("oid", "slot").agg(F.max(F.struct("revision", "was", "stands")).alias("old"))
+        # Payloads are compared by their hashes, and only those that changed are looked up.
+        changed = now.select("oid", "slot", "is").join(old, ["oid", "slot"], "full").where(
+            F.when(F.col("is").isNull(), F.col("old.stands")).otherwise(~F.col("is").eqNullSafe(F.col("old.was"))))
+        changed = stage_table(changed.select("oid", "slot", (F.coalesce("old.revision", F.lit(0)) + 1).alias("revision")),
+                              "alert_changes")
+        new = changed.join(now, ["oid", "slot"], "left").select("oid", "slot", "reason", "t", "payload", "revision")
     if kafka:
         new.select(F.col("payload").alias("value")).write.format("kafka").options(**kafka).save()
     new.write.mode("append").parquet(path)
@@ -81,6 +86,7 @@ def publish_alerts(alerts: DataFrame, path: str, kafka: dict | None = None) -> D
 def standing_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The published alerts that hold, each in its last form."""
     log = read_if_written(spark, path, f"{ALERT_SCHEMA}, revision long")
-    revised = log.where("revision > 1").groupBy("oid", "slot").agg(F.max("revision").alias("last"))
+    # As a table its size is known, so alerts stay where they are read unless very many were revised.
+    revised = stage_table(log.where("revision > 1").groupBy("oid", "slot").agg(F.max("revision").alias("last")), "revised_alerts")
     return (log.join(revised, ["oid", "slot"], "left").where("reason IS NOT NULL AND revision = coalesce(last, 1)")
             .select("oid", "slot", "reason", "t", "payload"))
