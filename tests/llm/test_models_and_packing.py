@@ -10,12 +10,13 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.llm.language_model import score_texts
 from tidewatch.llm.languages import fit_languages, predict_languages
-from tidewatch.llm.packing import pack_documents, plan_packing
+from tidewatch.llm.packing import WordTokens, pack_documents, plan_packing
 from tidewatch.llm.private_data import assign_surrogates, replace_private_data
 from tidewatch.llm.quality import ablations, quality_ledger
 from tidewatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -73,6 +74,25 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert got.groupby("sequence_id")["length"].sum().max() <= 4096
 
 
+def test_a_task_keeps_few_words_however_many_it_meets(monkeypatch):
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    with monkeypatch.context() as patch:
+        patch.setattr(tokens, "_encode", lambda words: [b"1234"] * len(words))  # only their number matters here
+        for low in range(0, 1_100_000, 100_000):
+            tokens.ids(pa.array([" ".join(map(str, range(low, low + 100_000)))]))
+    assert sum(len(kept) for kept in vars(tokens).values() if isinstance(kept, dict)) < 1_000_000
+
+
+def test_words_that_were_put_aside_keep_their_tokens(monkeypatch):
+    monkeypatch.setattr("tidewatch.llm.packing.KNOWN_WORDS", 50)
+    tokens = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for low in range(0, 400, 40):
+        texts = ["The end. Of", " ".join(f"Go{k}, é{k}." for k in range(low, low + 40)), "", "the END"]
+        ids, ends = tokens.ids(pa.array(texts))
+        want = [tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == want
+
+
 def test_base_scores_are_exact_and_the_model_beats_them(spark):
     pick = random.Random(1)
     texts = [" ".join(pick.choice(["the Cat sat", "a dog ran", "it was late"]) for _ in range(30)) for _ in range(40)]

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.session import stage_table
 
-#: Words whose tokens a task keeps at hand.
-KNOWN_WORDS = 2_000_000
+#: Words whose tokens a task keeps at hand: so many of late, and as many from before.
+KNOWN_WORDS = 400_000
+#: Bytes of text that are looked up at once, unless a single text has more.
+SLICE_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -46,12 +48,14 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.mark = np.array(self._ids([self.MARK])[0], "<u4")
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
+        self.mark = np.array(next(self._ids([self.MARK])), "<u4")
         self.folds = self._encode(["Ab."])[0] == b"".join(self._encode(["ab", "."]))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [f.ids for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for k in range(0, len(texts), 16):  # what the tokenizer returns is many times as large as the ids
+            for found in self.tokenizer.encode_batch_fast(texts[k:k + 16], add_special_tokens=False):
+                yield found.ids
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word; many words are encoded as one text, which costs less than one by one."""
@@ -67,14 +71,12 @@ class WordTokens:
             out += [data[a:b] for a, b in zip([0, *(e + 4 * size for e in ends)], ends)]
         return out
 
-    def _learn(self, words: list[bytes]) -> None:
-        stem = {w: (w.lower(), b"") for w in words} if self.folds else {w: (w, b"") for w in words}
-        for w in words if self.folds else ():
-            if w[-1:] in (b".", b",") and w[-2:-1].isalnum():  # bytes: ASCII letters and digits only
-                stem[w] = w[:-1].lower(), w[-1:]
-        new = list({part for parts in stem.values() for part in parts if part and part not in self.known})
+    def _learn(self, words: set[bytes]) -> None:
+        """Have the tokens of ``words`` in ``known``. Older ones that are met again stay for longer."""
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.known]
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
-        self.known.update((w, self.known[a] + (self.known[b] if b else b"")) for w, (a, b) in stem.items())
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` (as binary) in a row, and where each text's ids end.
@@ -84,11 +86,16 @@ class WordTokens:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = words.flatten().dictionary_encode()
         names = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        if self.folds:  # bytes: ASCII letters and digits only
+            stems = [(w[:-1], w[-1:]) if w.endswith((b".", b",")) and w[-2:-1].isalnum() else (w, b"")
+                     for w in map(bytes.lower, names)]
+        else:
+            stems = [(w, b"") for w in names]
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known, self.older = {}, self.known
         self.known[b""] = b""
-        self._learn([w for w in names if w not in self.known])
-        found = [self.known[w] for w in names]
+        self._learn({part for parts in stems for part in parts})
+        found = [self.known[a] + self.known[b] for a, b in stems]
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat, start = np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size
         number = coded.indices.to_numpy()
@@ -118,7 +125,7 @@ def _cut_pieces(path: str, capacity: int, end_id: int):
             _loaded[path] = WordTokens(path)
         tokens = _loaded[path]
         for batch in batches:
-            for low, high in _slices(batch.column(1), 8 << 20):
+            for low, high in _slices(batch.column(1), SLICE_BYTES):
                 ids, ends = tokens.ids(batch.column(1)[low:high])
                 out = []
                 for row, start, end in zip(batch.column(0)[low:high].to_pylist(), [0, *ends], ends):
