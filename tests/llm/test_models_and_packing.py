@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.llm.language_model import score_texts
+from tidewatch.llm.language_model import _send_grams, _to_blocks, score_texts
 from tidewatch.llm.languages import fit_languages, predict_languages
 from tidewatch.llm.packing import WordTokens, pack_documents, plan_packing
 from tidewatch.llm.private_data import assign_surrogates, replace_private_data
@@ -117,6 +117,16 @@ def test_scores_do_not_depend_on_how_texts_are_spread(spark):
     assert many == pytest.approx(one, rel=1e-12)
 
 
+def test_counts_take_few_bytes_on_their_way():
+    pick = random.Random(8)
+    words = [f"w{int(pick.paretovariate(0.7)) % 50_000}" for _ in range(300_000)]
+    texts = pa.array([" ".join(words[k:k + 300]) for k in range(0, len(words), 300)])
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array([True] * len(texts)), texts], names=["d", "l", "t"])
+    blocks = list(_to_blocks(iter([batch])))
+    size = lambda batches: sum(len(v) for b in batches for c in b.columns if pa.types.is_binary(c.type) for v in c.to_pylist())
+    assert size(blocks) < 1.5 * len(words) and size(_send_grams(16)(iter(blocks))) < 0.6 * len(words)
+
+
 def test_a_ledger_has_exact_measurements(spark):
     loop = "a b c d e f g h i "
     texts = [None, "", loop * 5, "x y\nx y\n \nz ###", " ".join(map(str, range(40))) + " " + loop + "é " + loop]

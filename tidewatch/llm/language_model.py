@@ -35,6 +35,30 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "block string, docs binary, learn binary, sizes binary, words binary, tokens binary"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, compressed: their high bytes are nearly all the same.
+
+    They are shuffled several times, and Spark's own compression of shuffled data looks for repeated
+    strings only, which such numbers hardly have.
+    """
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers into their block's sorted word hashes."""
     import uuid
@@ -42,8 +66,9 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block():
         words, tokens = np.unique(np.concatenate([h for _, _, h in rows]), return_inverse=True)
         values = (np.array([_NO_ID if d is None else d for d, _, _ in rows], np.int64), np.array([x for _, x, _ in rows], bool),
-                  np.array([len(h) for _, _, h in rows], np.int64), words, tokens.astype(np.uint32))
-        return pa.record_batch([pa.array([uuid.uuid4().hex])] + [pa.array([v.tobytes()]) for v in values],
+                  np.array([len(h) for _, _, h in rows], np.int64))
+        packed = [*map(_pack, values), _pack_sorted(words), _pack(tokens.astype(np.uint32))]
+        return pa.record_batch([pa.array([uuid.uuid4().hex]), *(pa.array([v]) for v in packed)],
                                names=[c.split()[0] for c in _BLOCKS.split(", ")])
 
     rows, size = [], 0
@@ -62,10 +87,9 @@ class _Block:
     """One block's n-grams: distinct words, distinct pairs, and the pair of each token."""
 
     def __init__(self, row):
-        read = lambda name, kind: np.frombuffer(row[name], kind)
-        self.docs, self.sizes = read("docs", np.int64), read("sizes", np.int64)
-        self.words, self.tokens = read("words", np.uint64), read("tokens", np.uint32)
-        self.learn = np.repeat(read("learn", bool), self.sizes)
+        self.docs, self.sizes = _unpack(row["docs"], np.int64), _unpack(row["sizes"], np.int64)
+        self.words, self.tokens = _unpack_sorted(row["words"]), _unpack(row["tokens"], np.uint32)
+        self.learn = np.repeat(_unpack(row["learn"], np.bool_), self.sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
         before = np.empty_like(self.tokens)
         before[1:] = self.tokens[:-1]
@@ -75,16 +99,6 @@ class _Block:
         self.context, self.last = before[where], self.tokens[where]
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte plane by byte plane: the high planes compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0],
-                     dtype=np.uint64)
-
-
 def _send_grams(ranges: int):
     limits = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
 
@@ -98,22 +112,22 @@ def _send_grams(ranges: int):
                     yield pa.record_batch(
                         [pa.array([row["block"]] * ranges), pa.array([order] * ranges, pa.int32()),
                          pa.array(range(ranges), pa.int32()),
-                         pa.array([_pack(keys[i:j]) for i, j in zip(cut, cut[1:])]),
-                         pa.array([counts[i:j].tobytes() for i, j in zip(cut, cut[1:])])],
+                         pa.array([_pack_sorted(keys[i:j]) for i, j in zip(cut, cut[1:])]),
+                         pa.array([_pack(counts[i:j]) for i, j in zip(cut, cut[1:])])],
                         names=["block", "gram", "part", "keys", "counts"])
     return run
 
 
 def _add_up(frame: pd.DataFrame) -> pd.DataFrame:
     """The corpus counts of one hash range, for each block in the order of its keys."""
-    keys = [_unpack(k) for k in frame["keys"]]
+    keys = [_unpack_sorted(k) for k in frame["keys"]]
     every, of = np.unique(np.concatenate(keys), return_inverse=True)
-    own = np.concatenate([np.frombuffer(c, np.uint32) for c in frame["counts"]])
+    own = np.concatenate([_unpack(c, np.uint32) for c in frame["counts"]])
     total = np.bincount(of, own, len(every)).astype(np.uint64)
     parts = np.split(total[of], np.cumsum([len(k) for k in keys])[:-1])
     return pd.DataFrame({
         "block": frame["block"], "gram": frame["gram"], "part": frame["part"],
-        "totals": [p.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for p in parts],
+        "totals": [_pack(p) for p in parts],
         "seen": [int(total.sum())] + [0] * (len(keys) - 1),
         "kinds": [int((total > 0).sum())] + [0] * (len(keys) - 1)})
 
@@ -126,9 +140,7 @@ def _estimates(frame: pd.DataFrame, block: pd.DataFrame, seen: int, kinds: int,
     b = _Block(block.iloc[0])
     counts = {}
     for gram, parts in frame.sort_values("part").groupby("gram"):
-        counts[gram] = np.concatenate([
-            np.frombuffer(t, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
-            for t in parts["totals"] if len(t)]).astype(np.float64)
+        counts[gram] = np.concatenate([_unpack(t, np.uint64) for t in parts["totals"]]).astype(np.float64)
     word, pair = counts[1], counts[2]
     less = 1.0 if held_out else 0.0
     context = np.maximum(word[b.context] - less, 0)
